@@ -246,28 +246,48 @@ def ward_tree(
     ``rid``/``ts`` are the two long columns of the row identity (ordering ties);
     ``ks`` are the cuts to label. Returns merges numbered by step and leaf labels.
     """
-    spark: SparkSession = points.sparkSession
     if driver_cap < max(ks):
         raise ValueError("driver_cap must be at least the largest cut")
     feats = list(features)
     leaves = cut_lineage(leaves_of(points, feats, rid, ts))
+    return ward_from_leaves(leaves, feats, ks, driver_cap, max_rounds, zero_merges=True)
+
+
+def ward_from_leaves(
+    leaves: DataFrame,
+    feats: list[str],
+    ks: tuple[int, ...] = (4, 5, 6),
+    driver_cap: int = 4096,
+    max_rounds: int = 500,
+    zero_merges: bool = True,
+) -> WardResult:
+    """Ward tree over weighted leaves (leaf_rid, leaf_ts, w, features).
+
+    With ``zero_merges`` each leaf stands for ``w`` identical rows whose
+    height-0 merges come first; without, a leaf is a pre-merged group and the
+    tree starts at the leaves.
+    """
+    spark: SparkSession = leaves.sparkSession
     n_rows = int(leaves.agg(F.sum("w")).collect()[0][0] or 0)
     if n_rows == 0:
         raise ValueError("no input rows")
-
-    # zero-height merges of identical vectors, numbered by group order
-    groups = leaves.where(F.col("w") > 1).select("leaf_rid", "leaf_ts", (F.col("w") - 1).alias("z"), "w")
-    zero = prefix_sum(groups, ["leaf_rid", "leaf_ts"], "z", "_off").select(
-        "leaf_rid", "leaf_ts", "_off", F.explode(F.sequence(F.lit(2), F.col("w").cast("int"))).alias("size")
-    )
-    zero_merges = zero.select(
-        (F.col("_off") + F.col("size") - 1).alias("step"),
-        F.lit(0.0).alias("height"),
-        F.col("size").cast("long").alias("size"),
-        F.col("leaf_rid").alias("keeper_rid"),
-        F.col("leaf_ts").alias("keeper_ts"),
-    )
-    n_zero = n_rows - leaves.count()
+    n_leaves = leaves.count()
+    if zero_merges:
+        groups = leaves.where(F.col("w") > 1).select("leaf_rid", "leaf_ts", (F.col("w") - 1).alias("z"), "w")
+        zero = prefix_sum(groups, ["leaf_rid", "leaf_ts"], "z", "_off").select(
+            "leaf_rid", "leaf_ts", "_off", F.explode(F.sequence(F.lit(2), F.col("w").cast("int"))).alias("size")
+        )
+        zero_rows = zero.select(
+            (F.col("_off") + F.col("size") - 1).alias("step"),
+            F.lit(0.0).alias("height"),
+            F.col("size").cast("long").alias("size"),
+            F.col("leaf_rid").alias("keeper_rid"),
+            F.col("leaf_ts").alias("keeper_ts"),
+        )
+        n_zero = n_rows - n_leaves
+    else:
+        zero_rows = None
+        n_zero = 0
 
     clusters = leaves.select(
         F.col("leaf_rid").alias("rid"), F.col("leaf_ts").alias("ts"), F.col("w").cast("double").alias("n"), *feats
@@ -343,5 +363,36 @@ def ward_tree(
         F.col("size"),
         F.col("a_rid").alias("keeper_rid"),
         F.col("a_ts").alias("keeper_ts"),
-    ).unionByName(zero_merges)
+    )
+    if zero_rows is not None:
+        merges = merges.unionByName(zero_rows)
     return WardResult(cut_lineage(merges), cut_lineage(leaf_labels), leaves, feats, n_rows)
+
+
+def micro_clusters(points: DataFrame, feats: list[str], rid: str, ts: str, target: int) -> tuple[DataFrame, float]:
+    """Reduce rows to at most ``target`` weighted grid-cell centroids in one aggregate.
+
+    Rows are binned into cells of side ``s``; each cell becomes a leaf with its
+    count, centroid and lowest identity. ``s`` starts from the data's volume and
+    doubles until the number of non-empty cells fits ``target``. Returns the
+    leaves and the within-cell sum of squares (the part of the total the
+    approximate tree does not see).
+    """
+    m = points.count()
+    s = _initial_side(points, feats, max(1, target))
+    lowest = F.min(F.struct(F.col(rid).alias("r"), F.col(ts).alias("t")))
+    while True:
+        cell = [F.floor(F.col(f) / F.lit(s)).alias(f"_g{i}") for i, f in enumerate(feats)]
+        cells = points.select(rid, ts, *feats, *cell).groupBy(*[f"_g{i}" for i in range(len(feats))]).agg(
+            F.count(F.lit(1)).alias("w"),
+            lowest.alias("_k"),
+            *[F.avg(f).alias(f) for f in feats],
+            *[F.var_pop(f).alias(f"_v{i}") for i, f in enumerate(feats)],
+        )
+        cells = cut_lineage(cells)
+        if cells.count() <= target or m <= target:
+            break
+        s *= 2.0
+    within = cells.agg(F.sum(sum((F.col(f"_v{i}") for i in range(len(feats))), F.lit(0.0)) * F.col("w"))).collect()[0][0]
+    leaves = cells.select(F.col("_k.r").alias("leaf_rid"), F.col("_k.t").alias("leaf_ts"), "w", *feats)
+    return leaves, float(within or 0.0)

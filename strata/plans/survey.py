@@ -489,3 +489,163 @@ def survey_segmentation(spark: SparkSession, data_dir: str, prefix: str = "surve
         F.col("km").cast("int").alias("km5"),
     )
     return write_table(out, prefix + "segments")
+
+
+# ---------------------------------------------------------------- one query per index
+
+
+def index_ch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calinski-Harabasz index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "ch")
+
+
+def index_kl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Krzanowski-Lai index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "kl")
+
+
+def index_hartigan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hartigan index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "hartigan")
+
+
+def index_ccc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cubic clustering criterion of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "ccc")
+
+
+def index_scott(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scott-Symons index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "scott")
+
+
+def index_marriot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marriot index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "marriot")
+
+
+def index_trcovw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace of the covariance of the within-cluster scatter of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "trcovw")
+
+
+def index_tracew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace of the within-cluster scatter of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "tracew")
+
+
+def index_friedman(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friedman index trace(W^-1 B) of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "friedman")
+
+
+def index_rubin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rubin index det T / det W of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "rubin")
+
+
+def index_ratkowsky(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratkowsky-Lance index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "ratkowsky")
+
+
+def index_ball(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ball-Hall index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "ball")
+
+
+def index_db(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Davies-Bouldin index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "db")
+
+
+def index_duda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duda-Hart ratio for the next split of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "duda")
+
+
+def index_pseudot2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo t-squared for the next split of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "pseudot2")
+
+
+def index_beale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beale F statistic for the next split of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "beale")
+
+
+def index_sd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SD index (scattering plus separation) of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "sd")
+
+
+def index_sdbw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """S_Dbw index (scattering plus density) of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "sdbw")
+
+
+def index_dindex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """D index (mean distance to centroid) of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "dindex")
+
+
+def index_cindex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """C index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "cindex")
+
+
+def index_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette width of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "silhouette")
+
+
+def index_ptbiserial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-biserial correlation of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "ptbiserial")
+
+
+def index_frey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frey-Van Groenewoud index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "frey")
+
+
+def index_mcclain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """McClain-Rao index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "mcclain")
+
+
+def index_dunn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dunn index of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "dunn")
+
+
+def index_hubert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hubert gamma statistic of the Ward cuts at k = 4..15."""
+    return index_values(spark, data_dir, "hubert")
+
+
+def ward_tree_approx(spark: SparkSession, data_dir: str, micro: int = 2048) -> DataFrame:
+    """Approximate Ward tree for inputs too large for exact merging.
+
+    Rows are first reduced, in one distributed aggregate, to at most ``micro``
+    weighted grid-cell centroids; the Ward tree is then built exactly over those
+    weighted micro-clusters. Returns one row per merge above the micro-cluster
+    level: step, height, size (rows merged), plus the number of micro-clusters
+    and the sum of squares left inside them. Law: the within-micro-cluster sum
+    of squares plus the sum of height^2 / 2 equals the total sum of squares.
+    """
+    from strata.operators.ward import micro_clusters, ward_from_leaves
+
+    z, usable = scaled(spark, data_dir)
+    pts = z.select("respondent_id", "ts", *usable)
+    leaves, within = micro_clusters(pts, usable, "respondent_id", "ts", micro)
+    leaves = leaves.persist()
+    n_micro = leaves.count()
+    tree = ward_from_leaves(leaves, usable, ks=(4, 5, 6), driver_cap=max(micro, 16), zero_merges=False)
+    return tree.merges.select(
+        "step",
+        "height",
+        "size",
+        F.lit(n_micro).cast("bigint").alias("n_micro_clusters"),
+        F.lit(within).alias("within_micro_ss"),
+    )

@@ -122,3 +122,23 @@ def latest_per_key(df: DataFrame, keys: list[str], version_col: str) -> DataFram
         .select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others])
         .select(*df.columns)
     )
+
+
+def replace_keys(incoming: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Upsert: rows of ``incoming`` replace the table's rows with the same key.
+
+    Replaying the same ``incoming`` leaves the table unchanged, which makes the
+    sink idempotent for a streaming micro-batch that is retried.
+    """
+    spark = incoming.sparkSession
+    current = spark.table(table).select(*incoming.columns)
+    merged = current.join(incoming.select(*keys).distinct(), keys, "left_anti").unionByName(incoming)
+    merged = cut_lineage(merged)
+    merged.write.mode("overwrite").insertInto(table)
+    return spark.table(table)
+
+
+def table_run_folder(spark: SparkSession, table: str) -> str:
+    """Last folder of a table's location: the id of the run that created it."""
+    loc = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()[0][1]
+    return loc.rstrip("/").rsplit("/", 1)[-1]
