@@ -64,41 +64,41 @@ def leaves_of(points: DataFrame, features: list[str], rid: str, ts: str) -> Data
     )
 
 
-def _offsets(p: int) -> list[tuple[int, ...]]:
-    """Zero plus one offset of each +-pair in {-1, 0, 1}^p: each unordered cell pair once."""
-    out = [tuple([0] * p)]
-    for o in itertools.product((-1, 0, 1), repeat=p):
-        if any(o) and next(v for v in o if v != 0) > 0:
-            out.append(o)
-    return out
-
-
 def _key_lt(ar, at, br, bt):
     return (ar < br) | ((ar == br) & (at < bt))
 
 
 def _nearest_pairs(clusters: DataFrame, feats: list[str], s: float) -> DataFrame:
-    """Mutual nearest-neighbour pairs whose heights are certified exact by the grid of side ``s``."""
+    """Mutual nearest-neighbour pairs whose heights are certified exact by the grid of side ``s``.
+
+    The 3^p neighbour offsets are numbered o = 0 .. 3^p - 1 (digit j of o in base
+    3, minus one, is the offset along feature j); o and 3^p - 1 - o are opposite
+    offsets, so exploding o from the centre upward visits every unordered pair of
+    neighbouring cells once.
+    """
     p = len(feats)
-    cell = F.array(*[F.floor(F.col(f) / F.lit(s)).cast("long") for f in feats])
-    cells = clusters.withColumn("cell", cell)
-    offs = F.array(*[F.array(*[F.lit(v).cast("long") for v in o]) for o in _offsets(p)])
+    centre = (3**p - 1) // 2
+    cells = clusters.select("*", *[F.floor(F.col(f) / F.lit(s)).cast("long").alias(f"_g{j}") for j, f in enumerate(feats)])
     query = cells.select(
         F.col("rid").alias("a_rid"),
         F.col("ts").alias("a_ts"),
         F.col("n").alias("a_n"),
         *[F.col(f).alias(f"a_{f}") for f in feats],
-        F.explode(offs).alias("off"),
-        "cell",
-    ).select("*", F.zip_with("cell", "off", lambda x, y: x + y).alias("target"), F.forall("off", lambda v: v == 0).alias("same"))
+        *[F.col(f"_g{j}") for j in range(p)],
+        F.explode(F.sequence(F.lit(centre), F.lit(3**p - 1))).alias("_o"),
+    ).select(
+        "*",
+        *[(F.col(f"_g{j}") + F.pmod(F.floor(F.col("_o") / F.lit(3**j)), F.lit(3)) - 1).alias(f"_t{j}") for j in range(p)],
+        (F.col("_o") == F.lit(centre)).alias("same"),
+    )
     data = cells.select(
         F.col("rid").alias("b_rid"),
         F.col("ts").alias("b_ts"),
         F.col("n").alias("b_n"),
         *[F.col(f).alias(f"b_{f}") for f in feats],
-        F.col("cell").alias("target"),
+        *[F.col(f"_g{j}").alias(f"_t{j}") for j in range(p)],
     )
-    pairs = query.join(data, "target").where(
+    pairs = query.drop(*[f"_g{j}" for j in range(p)]).join(data, [f"_t{j}" for j in range(p)]).where(
         ~F.col("same") | _key_lt(F.col("a_rid"), F.col("a_ts"), F.col("b_rid"), F.col("b_ts"))
     )
     sq = F.lit(0.0)

@@ -40,9 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    A written table survives the loss of any executor, and reading it back gives a
+    plan with no trace of how it was computed. (``Dataset.checkpoint`` keeps the
+    origin plan for statistics, so an iterative job that checkpoints every round
+    would still plan over its whole history.)
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/strata-state/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_location(spark: SparkSession, table: str, run_id: str | None = None) -> str:
