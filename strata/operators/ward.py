@@ -304,6 +304,9 @@ def ward_from_leaves(
         if n_pairs == 0:
             s *= 2.0
             continue
+        if m - n_pairs < max(ks):
+            # merging this round would pass a requested cut: finish on the driver
+            break
         if n_pairs < 0.05 * m:
             s *= 1.5
         a = clusters.alias("a")
