@@ -21,8 +21,9 @@ Plan:
    centroid distance. Unresolved clusters wait for a later round, where ``s``
    grows. Each round is checkpointed.
 3. **Last clusters.** When at most ``driver_cap`` clusters remain (a bounded,
-   model-sized set of centroids), the rest of the tree and the cuts are
-   finished in NumPy with the same mutual-nearest-neighbour rounds.
+   model-sized set of centroids: 32,768 x p doubles), the rest of the tree and
+   the cuts are finished in NumPy with the nearest-neighbour chain, in memory
+   linear in the number of clusters.
 4. **Steps.** Merges are ordered by (height, smaller name, larger name) and
    numbered with a distributed prefix sum.
 """
@@ -136,24 +137,17 @@ def _initial_side(clusters: DataFrame, feats: list[str], m: int) -> float:
     return max(1e-9, (vol / max(1, m)) ** (1.0 / len(feats)))
 
 
-def _heights_to(c: np.ndarray, n: np.ndarray, idx: np.ndarray) -> np.ndarray:
-    """Ward heights between the clusters ``idx`` and every cluster (rows of the matrix)."""
-    diff = c[idx][:, None, :] - c[None, :, :]
-    d2 = np.einsum("ijk,ijk->ij", diff, diff)
-    fac = 2.0 * n[idx][:, None] * n[None, :] / (n[idx][:, None] + n[None, :])
-    return np.sqrt(fac * d2)
-
-
 def _greedy_finish(
     keys: list[tuple[int, int]], n: np.ndarray, z: np.ndarray, ks: list[int]
 ) -> tuple[list[tuple], dict[int, dict[tuple[int, int], int]]]:
-    """Exact Ward on a bounded set of clusters by reciprocal-nearest-neighbour rounds.
-
-    Nearest neighbours break height ties (heights rounded to ROUND_PLACES) by the
-    partner's lowest identity. All mutual pairs of a round merge together; the
-    merges are then ordered by (height, round, names) and replayed to label the
-    cuts ``ks`` (clusters numbered by their lowest identity). Returns merges
-    (height, size, keeper, absorbed) in that order and the labels per k.
+    """Exact Ward on a bounded set of clusters with the nearest-neighbour chain.
+
+    Pairs are ordered strictly by (height rounded to ROUND_PLACES, lower name,
+    higher name), so every cluster has one nearest neighbour and the chain finds
+    exactly the greedy merges (Ward is reducible). Memory is linear in the
+    number of clusters. The merges are then ordered by that pair order and
+    replayed to label the cuts ``ks`` (clusters numbered by their lowest
+    identity). Returns merges (height, size, keeper, absorbed) and labels per k.
     """
     m = len(keys)
     if m == 0:
@@ -164,43 +158,41 @@ def _greedy_finish(
     alive = np.ones(m, dtype=bool)
     n = n.astype(float).copy()
     c = z.astype(float).copy()
-    H = _heights_to(c, n, np.arange(m))
-    np.fill_diagonal(H, np.inf)
     raw = []
-    rnd = 0
-    big = np.iinfo(np.int64).max
-    while alive.sum() > 1:
-        rnd += 1
-        live = np.nonzero(alive)[0]
-        sub = np.round(H[np.ix_(live, live)], ROUND_PLACES)
-        rowmin = sub.min(axis=1)
-        ranked = np.where(sub == rowmin[:, None], rank[live][None, :], big)
-        nn_local = ranked.argmin(axis=1)
-        nn = live[nn_local]
-        pos = {int(g): i for i, g in enumerate(live)}
-        keepers = []
-        for i, a in enumerate(live):
-            b = int(nn[i])
-            if int(nn[pos[b]]) == int(a) and rank[a] < rank[b]:
-                h = float(H[a, b])
-                na, nb = n[a], n[b]
-                c[a] = (na * c[a] + nb * c[b]) / (na + nb)
-                n[a] = na + nb
-                alive[b] = False
-                raw.append((round(h, ROUND_PLACES), rnd, int(rank[a]), int(rank[b]), h, int(n[a]), int(a), b))
-                keepers.append(int(a))
-        H[~alive, :] = np.inf
-        H[:, ~alive] = np.inf
-        if keepers:
-            kidx = np.array(keepers)
-            rows = _heights_to(c, n, kidx)
-            rows[:, ~alive] = np.inf
-            H[kidx, :] = rows
-            H[:, kidx] = rows.T
-            H[kidx, kidx] = np.inf
+    chain: list[int] = []
+    n_alive = m
+
+    def nearest(a: int) -> tuple[int, float]:
+        dd = c - c[a]
+        h = np.sqrt(2.0 * n[a] * n / (n[a] + n) * np.einsum("ij,ij->i", dd, dd))
+        h[~alive] = np.inf
+        h[a] = np.inf
+        hr = np.round(h, ROUND_PLACES)
+        best = hr.min()
+        cand = np.nonzero(hr == best)[0]
+        b = int(cand[np.argmin(rank[cand])])
+        return b, float(h[b])
+
+    while n_alive > 1:
+        if not chain:
+            chain.append(int(np.argmax(alive)))
+        a = chain[-1]
+        b, h = nearest(a)
+        if len(chain) >= 2 and b == chain[-2]:
+            chain.pop()
+            chain.pop()
+            keep, gone = (a, b) if rank[a] < rank[b] else (b, a)
+            na, nb = n[keep], n[gone]
+            c[keep] = (na * c[keep] + nb * c[gone]) / (na + nb)
+            n[keep] = na + nb
+            alive[gone] = False
+            n_alive -= 1
+            lo, hi = int(rank[keep]), int(rank[gone])
+            raw.append((round(h, ROUND_PLACES), lo, hi, h, int(n[keep]), keep, gone))
+        else:
+            chain.append(b)
     raw.sort()
-    merges = [(h, size, keys[a], keys[b]) for _, _, _, _, h, size, a, b in raw]
-    # replay in order with union-find to label the cuts
+    merges = [(h, size, keys[a], keys[b]) for _, _, _, h, size, a, b in raw]
     parent = list(range(m))
 
     def find(x: int) -> int:
@@ -221,7 +213,7 @@ def _greedy_finish(
     count = m
     if count in want:
         record(count)
-    for _, _, _, _, _, _, a, b in raw:
+    for _, _, _, _, _, a, b in raw:
         ra, rb = find(a), find(b)
         if rank[rb] < rank[ra]:
             ra, rb = rb, ra
@@ -238,7 +230,7 @@ def ward_tree(
     rid: str = "respondent_id",
     ts: str = "ts",
     ks: tuple[int, ...] = (4, 5, 6),
-    driver_cap: int = 4096,
+    driver_cap: int = 32768,
     max_rounds: int = 500,
 ) -> WardResult:
     """Exact Ward tree of ``points`` (one row per input row, copies included).
@@ -257,7 +249,7 @@ def ward_from_leaves(
     leaves: DataFrame,
     feats: list[str],
     ks: tuple[int, ...] = (4, 5, 6),
-    driver_cap: int = 4096,
+    driver_cap: int = 32768,
     max_rounds: int = 500,
     zero_merges: bool = True,
 ) -> WardResult:
