@@ -161,10 +161,9 @@ def _utility(terms: list[Term], beta: np.ndarray) -> Column:
 
 def probabilities(df: DataFrame, terms: list[Term], beta: np.ndarray, set_col: str) -> DataFrame:
     """Adds ``utility`` and ``probability`` (softmax within each set, max-shifted)."""
-    w = Window.partitionBy(set_col)
-    with_u = df.withColumn("utility", _utility(terms, beta))
-    shifted = with_u.withColumn("_e", F.exp(F.col("utility") - F.max("utility").over(w)))
-    return shifted.withColumn("probability", F.col("_e") / F.sum("_e").over(w)).drop("_e")
+    from strata.operators.relational import group_softmax
+
+    return group_softmax(df.withColumn("utility", _utility(terms, beta)), set_col, "utility", "probability")
 
 
 def likelihood_parts(

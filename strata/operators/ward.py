@@ -163,17 +163,25 @@ def _greedy_finish(
     n_alive = m
 
     def nearest(a: int) -> tuple[int, float]:
+        # squared heights; merged-away clusters sit at infinity, so no mask is needed
         dd = c - c[a]
-        h = np.sqrt(2.0 * n[a] * n / (n[a] + n) * np.einsum("ij,ij->i", dd, dd))
-        h[~alive] = np.inf
-        h[a] = np.inf
-        hr = np.round(h, ROUND_PLACES)
-        best = hr.min()
-        cand = np.nonzero(hr == best)[0]
+        h2 = (2.0 * n[a] * n / (n[a] + n)) * np.einsum("ij,ij->i", dd, dd)
+        h2[a] = np.inf
+        hmin = math.sqrt(float(h2.min()))
+        near = np.nonzero(h2 <= (hmin + 2.0 * 10.0**-ROUND_PLACES) ** 2)[0]
+        hr = np.round(np.sqrt(h2[near]), ROUND_PLACES)
+        cand = near[hr == hr.min()]
         b = int(cand[np.argmin(rank[cand])])
-        return b, float(h[b])
+        return b, float(math.sqrt(h2[b]))
 
+    orig = np.arange(m)  # position in the working arrays -> input cluster
     while n_alive > 1:
+        if n_alive * 2 < len(c) and n_alive > 64:
+            # compact the working arrays so each query scans live clusters only
+            pos = np.cumsum(alive) - 1
+            chain = [int(pos[x]) for x in chain]
+            c, n, rank, orig = c[alive], n[alive], rank[alive], orig[alive]
+            alive = np.ones(len(c), dtype=bool)
         if not chain:
             chain.append(int(np.argmax(alive)))
         a = chain[-1]
@@ -186,11 +194,14 @@ def _greedy_finish(
             c[keep] = (na * c[keep] + nb * c[gone]) / (na + nb)
             n[keep] = na + nb
             alive[gone] = False
+            c[gone] = np.inf
             n_alive -= 1
             lo, hi = int(rank[keep]), int(rank[gone])
-            raw.append((round(h, ROUND_PLACES), lo, hi, h, int(n[keep]), keep, gone))
+            raw.append((round(h, ROUND_PLACES), lo, hi, h, int(n[keep]), int(orig[keep]), int(orig[gone])))
         else:
             chain.append(b)
+    rank = np.empty(m, dtype=np.int64)
+    rank[order] = np.arange(m)
     raw.sort()
     merges = [(h, size, keys[a], keys[b]) for _, _, _, h, size, a, b in raw]
     parent = list(range(m))

@@ -22,6 +22,7 @@ from strata.functions.expressions import percent_change, strip_prefix_number
 from strata.operators import choice as logit
 from strata.operators.crosstab import counts_with_zeros, observed_levels
 from strata.operators.profile import summary_stats
+from strata.operators.relational import group_argmax
 from strata.sources import feeds
 from strata.sources.tables import write_table
 
@@ -387,18 +388,14 @@ def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_affected_of(comparison: DataFrame) -> DataFrame:
-    best = comparison.groupBy("scenario_id").agg(
-        F.max_by(
-            F.struct("alternative_id", "percent_change"),
-            F.struct(F.abs("percent_change"), -F.col("alternative_id")),
-        ).alias("_b")
-    )
+    scored = comparison.withColumn("_abs", F.abs("percent_change"))
+    best = group_argmax(scored, "scenario_id", "_abs", "alternative_id", ["alternative_id", "percent_change"])
     return best.select(
         "scenario_id",
-        F.col("_b.alternative_id").alias("alternative_id"),
-        F.concat(F.lit("Alternative "), F.col("_b.alternative_id").cast("string")).alias("alternative"),
-        F.col("_b.percent_change").alias("percent_change"),
-        F.abs(F.col("_b.percent_change")).alias("max_abs_change"),
+        "alternative_id",
+        F.concat(F.lit("Alternative "), F.col("alternative_id").cast("string")).alias("alternative"),
+        "percent_change",
+        F.abs(F.col("percent_change")).alias("max_abs_change"),
     )
 
 
