@@ -99,7 +99,7 @@ def choice_descriptives(spark: SparkSession, data_dir: str) -> DataFrame:
     return choice_descriptives_of(feeds.choice_answers(spark, data_dir))
 
 
-def respondent_reach_approx_of(answers: DataFrame, rsd: float = 0.005) -> DataFrame:
+def respondent_reach_approx_of(answers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts: mergeable per-task sketches, so skew costs nothing."""
     email_only = (F.col("cloud_services") == "email") & (F.col("choice") == 1)
     out = answers.agg(
