@@ -55,9 +55,11 @@ def test_ward_matches_greedy(spark, driver_cap):
             assert lab[(leaf_of[tuple(round(v, 9) for v in x[i])], k)] == labels[k][rid[i]]
 
 
-def test_ward_laws_on_survey(spark, sf0001):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_ward_laws_on_survey(spark, data_root, scale):
     from strata.plans import survey
 
+    sf0001 = f"{data_root}/{scale}"
     merges = survey.ward_merge_tree(spark, sf0001).orderBy("step").collect()
     z, usable = survey.scaled(spark, sf0001)
     n = z.count()
