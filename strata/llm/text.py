@@ -74,6 +74,10 @@ class Rolling:
         """Hash of ``values[start:end]`` for each pair; equal runs have equal hashes."""
         return mix((self._sum[end] - self._sum[start]) * self._down[start])
 
+    def grams(self, n: int) -> np.ndarray:
+        """Hash of every run of ``n`` values."""
+        return mix((self._sum[n:] - self._sum[:-n]) * self._down[: len(self._sum) - n])
+
 
 class TextSlice:
     """Texts of some rows as one byte array; ``bounds[i]:bounds[i + 1]`` is text ``i``."""
