@@ -8,9 +8,11 @@ tasks and not the stages before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import quality_ledger
+from strata.llm import byte_bpe, decontaminate, disclosure, jaccard_join, quality_ledger
 from strata.llm.frames import read_documents
+from strata.sources.feeds import table_path
 from strata.sources.tables import cut_lineage
 
 
@@ -19,8 +21,42 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_ledger.ledger(docs).where(quality_ledger.passes()).select(docs.columns)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of similar texts: the one with the smallest id."""
+    groups = jaccard_join.similar_documents(docs)
+    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that they share with benchmark items."""
+    return decontaminate.remove_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with personal data replaced by the names of its kinds."""
+    return disclosure.sanitise(docs)
+
+
+def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as token ids, each checked to decode to its text."""
+    ranks = byte_bpe.default_ranks()
+    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    return coded.select(
+        "doc_id",
+        "lang",
+        "source",
+        "token_ids",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("decodes"),
+    )
+
+
 STAGES = [
     ("quality rules", quality),
+    ("near duplicates", near_duplicates),
+    ("benchmark leaks", benchmark_leaks),
+    ("personal data", personal_data),
+    ("tokens", tokens),
 ]
 
 
