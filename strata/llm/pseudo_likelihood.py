@@ -25,10 +25,14 @@ SIDE = 2
 EMBEDDING = 16
 HIDDEN = 32
 #: One of so many words is masked and learned from, another one in each round.
-MASK_EVERY = 12
+MASK_EVERY = 16
 ROUNDS = 2
-BATCH = 256
+BATCH = 1024
 LEARNING_RATE = 0.05
+#: Words scored at once; their odds fit into a processor's cache.
+SCORED = 512
+#: Exponents beyond this are cut, so that sums of odds stay finite.
+LARGEST_EXPONENT = 60.0
 #: Parts into which the parameters are cut to be averaged.
 PARTS = 8
 
@@ -68,17 +72,19 @@ class WindowNetwork:
         hidden = np.tanh(inputs @ self.inner + self.inner_bias)
         odds = hidden @ self.outer
         odds += self.outer_bias
-        np.exp(np.clip(odds, -40, 40, out=odds), out=odds)
+        if (np.abs(self.outer).sum(0) + np.abs(self.outer_bias)).max() > LARGEST_EXPONENT:
+            np.clip(odds, -LARGEST_EXPONENT, LARGEST_EXPONENT, out=odds)
+        np.exp(odds, out=odds)
         return around, inputs, hidden, odds
 
     def log_probability(self, classes: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Log-probability of each word at ``place``, given the words around it."""
         result = np.empty(len(place))
-        for at in range(0, len(place), 2048):
-            some = place[at : at + 2048]
+        for at in range(0, len(place), SCORED):
+            some = place[at : at + SCORED]
             odds = self._forward(classes, some)[3]
             own = odds[np.arange(len(some)), classes[some]]
-            result[at : at + 2048] = np.log(own / (odds @ np.ones(CLASSES, np.float32)))
+            result[at : at + SCORED] = np.log(own / (odds @ np.ones(CLASSES, np.float32)))
         return result
 
     def learn(self, classes: np.ndarray, place: np.ndarray) -> None:
@@ -90,12 +96,14 @@ class WindowNetwork:
             slope[np.arange(len(some)), classes[some]] -= 1
             slope *= LEARNING_RATE / np.sqrt(len(some))
             back = (slope @ self.outer.T) * (1 - hidden**2)
-            to_inputs = (back @ self.inner.T).reshape(-1, EMBEDDING)
+            to_inputs = (back @ self.inner.T).reshape(len(some), -1, EMBEDDING)
             self.outer -= hidden.T @ slope
             self.outer_bias -= slope.sum(0)
             self.inner -= inputs.T @ back
             self.inner_bias -= back.sum(0)
-            np.subtract.at(self.embedding, around.ravel(), to_inputs)
+            for side in range(around.shape[1]):
+                chosen = (around[:, side, None] == np.arange(CLASSES + 1)).astype(np.float32)
+                self.embedding -= chosen.T @ to_inputs[:, side]
 
 
 def _train_round(docs: DataFrame, start: np.ndarray, turn: int) -> np.ndarray:
