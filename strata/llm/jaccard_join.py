@@ -90,16 +90,9 @@ def _repeat_ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 def _send_grams(docs: DataFrame, buckets: int) -> DataFrame:
     """The n-grams that each set sends out, packed into one row per bucket and task."""
 
-    def pack(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        grams, keys, sizes, sampled = map(np.concatenate, zip(*parts, strict=True))
-        bucket = (tx.mix(grams) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        found, at = np.unique(bucket[order], return_index=True)
-        columns = [
-            pa.array([part.tobytes() for part in np.split(values[order], at[1:])], pa.binary())
-            for values in (grams, keys, sizes, sampled)
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(found), *columns], names=["bucket", "grams", "keys", "sizes", "sampled"])
+    def pack(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        values = dict(zip(SENT, map(np.concatenate, zip(*parts, strict=True)), strict=True))
+        return _pack(tx.mix(values["grams"]) % np.uint64(buckets), values)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -117,52 +110,59 @@ def _send_grams(docs: DataFrame, buckets: int) -> DataFrame:
                 parts.append((grams, repeat(keys, np.int64), repeat(n[which], np.uint32), repeat(sampled, np.uint32)))
                 held += len(grams)
                 if held > 3_000_000:
-                    yield from pack(parts)
+                    yield pack(parts)
                     parts, held = [], 0
         if held:
-            yield from pack(parts)
+            yield pack(parts)
 
-    return docs.select("text").mapInArrow(run, "bucket int, grams binary, keys binary, sizes binary, sampled binary")
+    return docs.select("text").mapInArrow(run, _packed_schema(SENT))
 
 
-def _shared_grams(sent: DataFrame) -> DataFrame:
-    """Per set, the sent n-grams that other sets hold too, each with the number of its holders."""
+def _unpack(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> list[np.ndarray]:
+    """The packed columns of all rows of a task, each as one array."""
+    parts: dict[str, list[np.ndarray]] = {name: [np.zeros(0, kind)] for name, kind in kinds.items()}
+    for batch in batches:
+        for name, kind in kinds.items():
+            parts[name] += [np.frombuffer(x.as_py(), kind) for x in batch.column(name)]
+    return [np.concatenate(parts.pop(name)) for name in kinds]
+
+
+def _pack(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket, with the values of each column as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    found, at = np.unique(bucket[order], return_index=True)
+    packed = [pa.array([x.tobytes() for x in np.split(values[order], at[1:])], pa.binary()) for values in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *packed], names=["bucket", *columns])
+
+
+SENT = {"grams": np.uint64, "keys": np.int64, "sizes": np.uint32, "sampled": np.uint32}
+SHARED = SENT | {"holders": np.uint32}
+
+
+def _packed_schema(kinds: dict[str, type]) -> str:
+    return "bucket int, " + ", ".join(f"{name} binary" for name in kinds)
+
+
+def _shared_grams(sent: DataFrame, buckets: int) -> DataFrame:
+    """The sent n-grams that several sets hold, with the number of holders, packed by bucket of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: dict[str, list[np.ndarray]] = {"grams": [], "keys": [], "sizes": [], "sampled": []}
-        kinds = {"grams": np.uint64, "keys": np.int64, "sizes": np.uint32, "sampled": np.uint32}
-        for batch in batches:
-            for name, parts in columns.items():
-                parts += [np.frombuffer(x.as_py(), kinds[name]) for x in batch.column(name)]
-        if not columns["grams"]:
+        grams, keys, sizes, sampled = _unpack(batches, SENT)
+        if not len(grams):
             return
-        grams, keys, sizes, sampled = (np.concatenate(columns.pop(name)) for name in list(columns))
         order = np.lexsort((keys, grams))
-        grams, keys, sizes, sampled = grams[order], keys[order], sizes[order], sampled[order]
+        grams, keys = grams[order], keys[order]
         new_gram = np.append(True, grams[1:] != grams[:-1])
         fresh = new_gram | np.append(True, keys[1:] != keys[:-1])  # the same set may come from several tasks
-        grams, keys, sizes, sampled = grams[fresh], keys[fresh], sizes[fresh], sampled[fresh]
-        at = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-        holders = np.repeat(np.diff(np.append(at, len(grams))), np.diff(np.append(at, len(grams))))
-        shared = holders > 1
-        grams, keys, sizes, sampled, holders = (x[shared] for x in (grams, keys, sizes, sampled, holders))
-        order = np.argsort(keys, kind="stable")
-        packed = np.stack([holders[order].astype(np.uint64), grams[order]], axis=1)
-        found, at = np.unique(keys[order], return_index=True)
-        ends = np.append(at[1:], len(packed))
-        for a in range(0, len(found), 10_000):
-            b = min(a + 10_000, len(found))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(found[a:b]),
-                    pa.array(sizes[order][at[a:b]], pa.int64()),
-                    pa.array(sampled[order][at[a:b]], pa.int64()),
-                    pa.array([packed[i:j].tobytes() for i, j in zip(at[a:b], ends[a:b], strict=True)], pa.binary()),
-                ],
-                names=["set_key", "size", "sampled", "shared"],
-            )
-
-    return sent.mapInArrow(run, "set_key long, size long, sampled long, shared binary")
+        at = np.flatnonzero(new_gram[fresh])
+        count = np.diff(np.append(at, np.count_nonzero(fresh)))
+        holders = np.repeat(count, count).astype(np.uint32)
+        several = holders > 1
+        rows = order[fresh][several]
+        values = (grams[fresh][several], keys[fresh][several], sizes[rows], sampled[rows], holders[several])
+        yield _pack(values[1] % buckets, dict(zip(SHARED, values, strict=True)))
+
+    return sent.mapInArrow(run, _packed_schema(SHARED))
 
 
 def _prefixes(shared: DataFrame) -> DataFrame:
@@ -173,21 +173,20 @@ def _prefixes(shared: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, counts = [], []
-            for size, sampled, parts in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
-                holders, own = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2).T
-                inside = own < _SAMPLE_LIMIT
-                room = may_lack(size) + 1 - (sampled - int(inside.sum()))  # n-grams of one set alone come first
-                first = own[inside][np.lexsort((own[inside], holders[inside]))][: max(room, 0)]
-                chosen = np.concatenate([first, own[~inside]])
-                grams.append(chosen)
-                counts.append(len(chosen))
-            keys = np.repeat(batch.column(0).to_numpy(), counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(keys)], names=["gram", "set_key"])
-
-    whole = shared.groupBy("set_key").agg(F.first("size"), F.first("sampled"), F.collect_list("shared"))
-    return whole.mapInArrow(run, "gram long, set_key long")
+        grams, keys, sizes, sampled, holders = _unpack(batches, SHARED)
+        late = grams >= _SAMPLE_LIMIT
+        order = np.lexsort((grams, np.where(late, 0, holders), late, keys))
+        grams, keys, late = grams[order], keys[order], late[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        count = np.diff(np.append(first, len(keys)))
+        place = np.arange(len(keys)) - np.repeat(first, count)
+        early = np.add.reduceat(~late, first, dtype=np.int64) if len(first) else count
+        # N-grams that one set alone holds come first and take up their part of the prefix.
+        room = may_lack(sizes[order][first].astype(np.int64)) + 1 - (sampled[order][first] - early)
+        chosen = late | (place < np.repeat(room, count))
+        yield pa.RecordBatch.from_arrays([pa.array(grams[chosen].view(np.int64)), pa.array(keys[chosen])], names=["gram", "set_key"])
+
+    return shared.mapInArrow(run, "gram long, set_key long")
 
 
 class PrefixTree:
@@ -344,7 +343,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     buckets = 4 * partitions(docs)
     sent = _send_grams(docs, buckets).repartition(partitions(docs), "bucket")
-    groups = _candidate_groups(cut_lineage(_prefixes(_shared_grams(sent))))
+    shared = _shared_grams(sent, buckets).repartition(partitions(docs), "bucket")
+    groups = _candidate_groups(cut_lineage(_prefixes(shared)))
     members = first.join(groups, "set_key")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks"))
     members = members.join(blocks, "group").select("doc_id", "set_key", "group", "blocks")

@@ -96,14 +96,14 @@ class WindowNetwork:
             slope[np.arange(len(some)), classes[some]] -= 1
             slope *= LEARNING_RATE / np.sqrt(len(some))
             back = (slope @ self.outer.T) * (1 - hidden**2)
-            to_inputs = (back @ self.inner.T).reshape(len(some), -1, EMBEDDING)
+            to_inputs = (back @ self.inner.T).reshape(-1, EMBEDDING)
             self.outer -= hidden.T @ slope
             self.outer_bias -= slope.sum(0)
             self.inner -= inputs.T @ back
             self.inner_bias -= back.sum(0)
-            for side in range(around.shape[1]):
-                chosen = (around[:, side, None] == np.arange(CLASSES + 1)).astype(np.float32)
-                self.embedding -= chosen.T @ to_inputs[:, side]
+            order = np.argsort(around, axis=None, kind="stable")
+            found, at_found = np.unique(around.ravel()[order], return_index=True)
+            self.embedding[found] -= np.add.reduceat(to_inputs[order], at_found)
 
 
 def _train_round(docs: DataFrame, start: np.ndarray, turn: int) -> np.ndarray:
