@@ -235,6 +235,41 @@ def _greedy_finish(
     return merges, labels
 
 
+def labels_from_merges(merges: DataFrame, leaves: DataFrame, ks: tuple[int, ...]) -> DataFrame:
+    """Cluster of each leaf at each cut, from merges numbered by height (``_idx`` from 0).
+
+    A cut at k undoes the last k - 1 merges. Each merge hands cluster b to cluster a, so
+    the merges that all cuts keep make a forest, which pointer doubling flattens; the few
+    above it are united on the driver. Clusters are numbered by their lowest member.
+    """
+    spark = merges.sparkSession
+    kept = merges.count() - (max(ks) - 1)
+    up = leaves.select("leaf_rid", "leaf_ts").join(
+        merges.where(F.col("_idx") < kept).select(F.col("b_rid").alias("leaf_rid"), F.col("b_ts").alias("leaf_ts"), "a_rid", "a_ts"),
+        ["leaf_rid", "leaf_ts"],
+        "left",
+    )
+    up = cut_lineage(up.select("leaf_rid", "leaf_ts", F.coalesce("a_rid", "leaf_rid").alias("rid"), F.coalesce("a_ts", "leaf_ts").alias("ts")))
+    while True:
+        above = up.select(F.col("leaf_rid").alias("rid"), F.col("leaf_ts").alias("ts"), F.col("rid").alias("to_rid"), F.col("ts").alias("to_ts"))
+        moved = cut_lineage(up.join(above, ["rid", "ts"]))
+        up = moved.select("leaf_rid", "leaf_ts", F.col("to_rid").alias("rid"), F.col("to_ts").alias("ts"))
+        if moved.where((F.col("rid") != F.col("to_rid")) | (F.col("ts") != F.col("to_ts"))).isEmpty():
+            break
+    roots = sorted((r.rid, r.ts) for r in up.select("rid", "ts").distinct().collect())  # max(ks) clusters
+    last = merges.where(F.col("_idx") >= kept).orderBy("_idx").collect()
+    rows = []
+    for k in ks:
+        owner = {root: root for root in roots}
+        for m in last[: max(ks) - k]:
+            owner = {root: (m.a_rid, m.a_ts) if own == (m.b_rid, m.b_ts) else own for root, own in owner.items()}
+        number = {own: i for i, own in enumerate(sorted(set(owner.values())), 1)}
+        rows += [(*root, k, number[own]) for root, own in owner.items()]
+    return up.join(spark.createDataFrame(rows, "rid long, ts long, k int, cluster int"), ["rid", "ts"]).select(
+        "leaf_rid", "leaf_ts", "k", "cluster"
+    )
+
+
 def ward_tree(
     points: DataFrame,
     features: list[str],
@@ -363,6 +398,9 @@ def ward_from_leaves(
     leaf_labels = owner.join(handoff_labels, ["rid", "ts"]).select("leaf_rid", "leaf_ts", "k", "cluster")
     nonzero = nonzero.withColumn("_hr", F.round("h", ROUND_PLACES))
     numbered = prefix_sum(nonzero, ["_hr", "a_rid", "a_ts", "b_rid", "b_ts"], None, "_idx")
+    if spark_merges:
+        numbered = cut_lineage(numbered)
+        leaf_labels = labels_from_merges(numbered, leaves, ks)
     merges = numbered.select(
         (F.col("_idx") + F.lit(n_zero) + 1).alias("step"),
         F.col("h").alias("height"),

@@ -76,3 +76,16 @@ def test_ward_laws_on_survey(spark, data_root, scale):
         pairs6.setdefault(labs[6], set()).add(labs[5])
     assert all(len(v) == 1 for v in pairs6.values())
     assert {r.k for r in cuts} == {4, 5, 6}
+
+
+@pytest.mark.parametrize("driver_cap", [4096, 16])
+def test_far_points_stay_apart_however_the_work_is_divided(spark, driver_cap):
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(0, 0.01, size=(60, 2)), [[100.0, 0.0], [101.0, 0.0]]])
+    df = spark.createDataFrame([(i, 0, *map(float, v)) for i, v in enumerate(x)], "rid long, ts long, f0 double, f1 double")
+    res = ward_tree(df, ["f0", "f1"], rid="rid", ts="ts", ks=(2, 3), driver_cap=driver_cap)
+    sizes = {}
+    for r in res.labels.collect():
+        sizes.setdefault(r.k, {}).setdefault(r.cluster, []).append(r.leaf_rid)
+    assert sorted(map(len, sizes[3].values())) == [1, 1, 60]
+    assert sorted(map(len, sizes[2].values())) == [2, 60]
