@@ -337,6 +337,17 @@ def compute_indices(
         off = dmat[~np.eye(len(cents), dtype=bool)]
         dis[k] = _safe(lambda: (off.max() / off.min()) * sum(1.0 / dmat[a][np.arange(len(cents)) != a].sum() for a in range(len(cents))))
 
+    # Rules that compare neighbouring cuts need these at both ends of the range too.
+    for k in ks_all:
+        w, b, t, _ = sc[k]
+        vals["scott"][k] = _safe(lambda: n * math.log(np.linalg.det(t) / np.linalg.det(w)))
+        vals["marriot"][k] = _safe(lambda: k * k * np.linalg.det(w))
+        vals["trcovw"][k] = _safe(lambda: float(np.trace(np.cov(w, rowvar=False, ddof=1))))
+        vals["tracew"][k] = wtr[k]
+        vals["friedman"][k] = _safe(lambda: float(np.trace(np.linalg.solve(w, b))) if abs(np.linalg.det(w)) > 0 else None)
+        vals["rubin"][k] = _safe(lambda: np.linalg.det(t) / np.linalg.det(w) if np.linalg.det(w) != 0 else None)
+        vals["ball"][k] = wtr[k] / k
+
     for k in ks:
         w, b, t, per = sc[k]
         vals["ch"][k] = _safe(lambda: (np.trace(b) / (k - 1)) / (wtr[k] / (n - k)))
@@ -345,14 +356,7 @@ def compute_indices(
             return (kk - 1) ** (2.0 / p) * wtr[kk - 1] - kk ** (2.0 / p) * wtr[kk]
 
         vals["kl"][k] = _safe(lambda: abs(diff(k) / diff(k + 1)) if diff(k + 1) != 0 else None)
-        vals["scott"][k] = _safe(lambda: n * math.log(np.linalg.det(t) / np.linalg.det(w)))
-        vals["marriot"][k] = _safe(lambda: k * k * np.linalg.det(w))
-        vals["trcovw"][k] = _safe(lambda: float(np.trace(np.cov(w, rowvar=False, ddof=1))))
-        vals["tracew"][k] = wtr[k]
-        vals["friedman"][k] = _safe(lambda: float(np.trace(np.linalg.solve(w, b))) if abs(np.linalg.det(w)) > 0 else None)
-        vals["rubin"][k] = _safe(lambda: np.linalg.det(t) / np.linalg.det(w) if np.linalg.det(w) != 0 else None)
         vals["ratkowsky"][k] = _safe(lambda: np.mean(np.sqrt(np.diag(b) / np.diag(t))) / math.sqrt(k))
-        vals["ball"][k] = wtr[k] / k
         ids = sorted(per)
         s_rms = {c: math.sqrt(np.trace(per[c][2]) / per[c][0]) for c in ids}
 

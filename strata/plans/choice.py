@@ -99,8 +99,11 @@ def choice_descriptives(spark: SparkSession, data_dir: str) -> DataFrame:
     return choice_descriptives_of(feeds.choice_answers(spark, data_dir))
 
 
-def respondent_reach_approx_of(answers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts: mergeable per-task sketches, so skew costs nothing."""
+def respondent_reach_approx_of(answers: DataFrame, rsd: float = 0.004) -> DataFrame:
+    """HyperLogLog++ distinct counts: mergeable per-task sketches, so skew costs nothing.
+
+    Two percent is five times the default standard deviation.
+    """
     email_only = (F.col("cloud_services") == "email") & (F.col("choice") == 1)
     out = answers.agg(
         F.approx_count_distinct("respondent_id", rsd).cast("bigint").alias("n_respondents"),

@@ -27,7 +27,7 @@ from strata.functions.expressions import (
 )
 from strata.operators.running import running_total_by_key
 from strata.sources import feeds
-from strata.sources.tables import insert_by_position, recreate_table, write_table
+from strata.sources.tables import insert_by_position, recreate_table, table_for, upsert_latest, write_table
 
 JOIN_KEYS = ["location", "date"]
 AFRICA_ROLLUP_PATTERN = "%OWID_AFR%"
@@ -405,8 +405,10 @@ def panel_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def case_reports_upsert(spark: SparkSession, data_dir: str, table: str = "case_reports_latest") -> DataFrame:
-    """Merge the case feed into a table holding the latest version of each location and date."""
-    from strata.sources.tables import upsert_latest
+def case_reports_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the case feed into a table holding the latest version of each location and date.
 
+    Each input folder has a table of its own unless ``table`` names one.
+    """
+    table = table or table_for("case_reports_latest", data_dir)
     return upsert_latest(feeds.case_reports(spark, data_dir), table, JOIN_KEYS, "reported_at")

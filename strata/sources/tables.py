@@ -9,6 +9,7 @@ to delete anything it did not write itself.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,26 @@ def write_table(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def table_for(name: str, data_dir: str) -> str:
+    """Name of the table that holds one input folder's rows, so that folders never mix."""
+    return f"{name}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
+
+
+def switch_rows(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` beside the table's files, then point the table to it.
+
+    Readers see the old rows or the new ones; a write that fails changes nothing. Earlier
+    versions stay in the run's folder until the table's owner clears them.
+    """
+    spark = df.sparkSession
+    version = f"{table_location(spark, table, table_run_folder(spark, table))}/{new_run_id()}"
+    columns = spark.table(table).columns
+    df.select(*columns).write.parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def upsert_latest(
     incoming: DataFrame,
     table: str,
@@ -99,9 +120,8 @@ def upsert_latest(
     """Merge ``incoming`` into ``table`` keeping, per key, the row with the largest version.
 
     The merge is a pure function of the multiset of rows ever merged, so replaying
-    a batch, in any order or split, leaves the table unchanged. The merged result
-    is checkpointed before the table is overwritten, which cuts the read of the
-    old table out of the plan.
+    a batch, in any order or split, leaves the table unchanged. The table keeps its
+    old rows until the merged ones are written in full.
     """
     spark = incoming.sparkSession
     cols = incoming.columns
@@ -111,9 +131,7 @@ def upsert_latest(
     else:
         current = spark.table(table).select(*cols)
         merged = latest_per_key(current.unionByName(incoming), keys, version_col)
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").insertInto(table)
-    return spark.table(table)
+    return switch_rows(merged, table)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version_col: str) -> DataFrame:
@@ -141,12 +159,10 @@ def replace_keys(incoming: DataFrame, table: str, keys: list[str]) -> DataFrame:
     spark = incoming.sparkSession
     current = spark.table(table).select(*incoming.columns)
     merged = current.join(incoming.select(*keys).distinct(), keys, "left_anti").unionByName(incoming)
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").insertInto(table)
-    return spark.table(table)
+    return switch_rows(merged, table)
 
 
 def table_run_folder(spark: SparkSession, table: str) -> str:
-    """Last folder of a table's location: the id of the run that created it."""
-    loc = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()[0][1]
-    return loc.rstrip("/").rsplit("/", 1)[-1]
+    """Id of the run that created a table: the folder of its location below the table's own."""
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()[0][1]
+    return location.rstrip("/").rsplit(f"/strata/{table}/", 1)[-1].split("/")[0]
