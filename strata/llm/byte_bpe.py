@@ -128,7 +128,7 @@ class Codec:
     """Encodes texts piece by piece, keeping the codes of pieces seen, and decodes ids."""
 
     #: Pieces kept at most; beyond that the store starts anew, so a worker's memory is bounded.
-    KEPT = 1_000_000
+    KEPT = 400_000
 
     def __init__(self, path: str):
         self.tokenizer, self.plain, table = load_codec(path)

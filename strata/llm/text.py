@@ -1,6 +1,6 @@
 """Vectorised word, line and n-gram hashing of Arrow text columns.
 
-Each function works on a *slice*: the texts of at most 2,048 rows (about 4 MB)
+Each function works on a *slice*: the texts of at most 2,048 rows (about 1 MB)
 laid end to end as UTF-8 bytes. Words, lines and n-grams become 64-bit hashes
 from prefix sums, so the cost is a few nanoseconds a byte and no Python object is
 made per word. Texts are never cut: a text longer than a slice is a slice.
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_ROWS = 2048
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Bits of a hash that remain beside the row number in a sort key.
 KEY_BITS = 53
 
@@ -58,7 +58,7 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2^64."""
-    up, down = _powers_up_to(max(1 << 22, 1 << (n - 1).bit_length()))
+    up, down = _powers_up_to(max(1 << 20, 1 << (n - 1).bit_length()))
     return up[:n], down[:n]
 
 
