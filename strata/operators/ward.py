@@ -30,7 +30,6 @@ Plan:
 
 from __future__ import annotations
 
-import itertools
 import logging
 import math
 from dataclasses import dataclass
