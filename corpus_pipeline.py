@@ -18,7 +18,8 @@ from strata.sources.tables import cut_lineage
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the current quality policy keeps."""
-    return quality_ledger.ledger(docs).where(quality_ledger.passes()).select(docs.columns)
+    markers = quality_ledger.markers_for(spark, docs, sf_dir)
+    return quality_ledger.ledger(docs, markers=markers).where(quality_ledger.passes()).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

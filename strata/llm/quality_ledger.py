@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm import text as tx
+from strata.llm.abuse_markers import count_marked, learn_markers
 from strata.llm.frames import add_columns, read_documents
+from strata.sources.feeds import table_path
 
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
@@ -29,7 +31,7 @@ MEASURES = T.StructType(
     [
         T.StructField(name, T.LongType())
         for name in (
-            "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_letters n_capitals n_insults"
+            "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_letters n_capitals n_insults n_marked"
         ).split()
     ]
 )
@@ -43,15 +45,19 @@ RULES: dict[str, str] = {
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "n_words >= 10 AND 2 * n_capitals > n_letters",
     "abuse": "n_insults >= 2 AND 250 * n_insults > n_words",
+    "abuse_markers": "n_marked >= 2 AND 100 * n_marked > n_words",
 }
 BASE_RULES = ("few_words", "repeated_phrases")
 #: Policy version -> the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": BASE_RULES,
-    "v1": tuple(r for r in RULES if r != "abuse"),
-    "v2": tuple(RULES),
+    "v1": tuple(r for r in RULES if r not in ("abuse", "abuse_markers")),
+    "v2": tuple(r for r in RULES if r != "abuse_markers"),
+    "v3": tuple(RULES),
 }
-CURRENT_POLICY = "v2"
+CURRENT_POLICY = "v3"
+#: For texts without labelled examples; ``n_marked`` is then 0.
+NO_MARKERS = np.zeros(0, np.int64)
 
 
 def _repeat_words(words: tx.Words, hashes: np.ndarray) -> np.ndarray:
@@ -86,7 +92,7 @@ def _lines(texts: tx.TextSlice, words: tx.Words, rolling: tx.Rolling) -> tuple[n
     return np.bincount(row, minlength=len(texts)), np.bincount(repeats.astype(np.int64), minlength=len(texts))
 
 
-def measure_slice(texts: tx.TextSlice) -> list[np.ndarray]:
+def measure_slice(texts: tx.TextSlice, markers: np.ndarray = NO_MARKERS) -> list[np.ndarray]:
     """The columns of ``MEASURES`` for each text of a slice."""
     words, data = texts.words(tx.SPACED_WORD), texts.data
     rolling = tx.Rolling(texts.byte_values())
@@ -111,10 +117,11 @@ def measure_slice(texts: tx.TextSlice) -> list[np.ndarray]:
         tx.per_text(capital | small, texts.bounds),
         tx.per_text(capital, texts.bounds),
         tx.per_text(abusive, plain.bounds),
+        count_marked(texts, markers),
     ]
 
 
-def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def measure(docs: DataFrame, text_column: str = "text", markers: np.ndarray = NO_MARKERS) -> DataFrame:
     """``docs`` with the columns of ``MEASURES`` for every whole text.
 
     A null or empty text measures 0 everywhere. Other columns pass through; one
@@ -124,7 +131,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, texts in tx.slices(batch.column(text_column)):
-                values = map(pa.array, (v.astype(np.int64) for v in measure_slice(texts)))
+                values = map(pa.array, (v.astype(np.int64) for v in measure_slice(texts, markers)))
                 yield tx.with_columns(batch.slice(first, end - first), dict(zip(MEASURES.names, values, strict=True)))
 
     return add_columns(docs, MEASURES, run)
@@ -140,9 +147,12 @@ def failure_bits() -> Column:
     return sum(bits[1:], bits[0]).cast("long")
 
 
-def ledger(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Measurements and ``failed_rules``, the bits of every rule that the document fails."""
-    return measure(docs, text_column).withColumn("failed_rules", failure_bits())
+def ledger(docs: DataFrame, text_column: str = "text", markers: np.ndarray = NO_MARKERS) -> DataFrame:
+    """Measurements and ``failed_rules``, the bits of every rule that the document fails.
+
+    ``markers`` come from ``abuse_markers.learn_markers``.
+    """
+    return measure(docs, text_column, markers).withColumn("failed_rules", failure_bits())
 
 
 def passes(policy: str = CURRENT_POLICY) -> Column:
@@ -174,10 +184,16 @@ def ablation(rows: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     ).select("row.*")
 
 
+def markers_for(spark: SparkSession, docs: DataFrame, data_dir: str) -> np.ndarray:
+    """Abuse markers learned from those of ``docs`` that the labels table covers."""
+    return learn_markers(docs, spark.read.parquet(table_path(data_dir, "labels")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     base = F.col("failed_rules").bitwiseAND(F.lit(policy_mask(BASE_RULES))) != 0
-    return ledger(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return ledger(docs, markers=markers_for(spark, docs, data_dir)).select(
         "doc_id",
         *MEASURES.names[:5],
         base.alias("base_failed"),

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, decontaminate, disclosure, fm_index, jaccard_join, licence_scan
+from strata.llm import abuse_markers, byte_bpe, decontaminate, disclosure, fm_index, jaccard_join, licence_scan
 from strata.llm import pseudo_likelihood, quality_ledger, suffix_array, training_shards
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -176,6 +176,27 @@ def test_ledger_measures_and_policies(docs, empty, texts):
     assert quality_ledger.ledger(empty).count() == 0
 
 
+def test_abuse_markers_find_held_out_toxic_texts_in_any_language(spark):
+    # Insults are made-up words; half of the documents are labelled.
+    random = np.random.default_rng(3)
+    rows, labels = [], []
+    for i in range(600):
+        toxic = i % 10 == 0
+        words = [f"{'abcdefgh'[random.integers(8)]}wort{random.integers(500)}" for _ in range(40)]
+        if toxic:
+            words[3:30:9] = [f"grobian{random.choice(['', 'isch', 'en'])}" for _ in range(3)]
+        rows.append((i, " ".join(words)))
+        labels += [(i, int(toxic))] * (i % 4 < 2)
+    rows += [(1000 + i, rows[10][1]) for i in range(30)] + [(2000, None), (2001, ""), (None, "x")]
+    labels += [(1000 + i, 1) for i in range(30)] + [(2000, 1), (2001, None), (None, 1), (0, 0), (9999, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    markers = abuse_markers.learn_markers(docs, labels)
+    failed = quality_ledger.ledger(docs, markers=markers).where("n_marked >= 2 AND 100 * n_marked > n_words AND doc_id < 1000")
+    assert {r.doc_id for r in failed.collect()} == set(range(0, 600, 10))
+    assert len(abuse_markers.learn_markers(docs, labels.limit(0))) == len(abuse_markers.learn_markers(docs.limit(0), labels)) == 0
+
+
 def test_personal_data_and_disclosing_terms(spark):
     # All persons and numbers are made up.
     rows = [(i, f"{w} hello zorro wrote from zorro@x.org about {w}{w} today") for i, w in enumerate(["red", "blue", "green", "black"])]
