@@ -249,85 +249,46 @@ def normal_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gammainc_upper_regularized(a: float, x: float) -> float:
-    """Q(a, x) by series (x < a + 1) or Lentz continued fraction."""
+def chi2_sf(x: float, df: int) -> float:
+    """Upper-tail probability of a chi-squared variable with ``df`` degrees of freedom.
+
+    Two more degrees add one term to the tail, starting from a normal tail (one
+    degree) or an exponential one (two).
+    """
     if x <= 0:
         return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1:
-        term = 1.0 / a
-        total = term
-        n = a
-        for _ in range(10_000):
-            n += 1
-            term *= x / n
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - gln))
-    tiny = 1e-300
-    b = x + 1 - a
-    c = 1 / tiny
-    d = 1 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
-
-
-def chi2_sf(x: float, df: int) -> float:
-    """Upper-tail probability of a chi-squared variable with ``df`` degrees of freedom."""
-    return _gammainc_upper_regularized(df / 2.0, x / 2.0)
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1, a - 1
-    c, d = 1.0, 1 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-16:
-            break
-    return h
+    half = x / 2
+    shape, tail = (0.5, math.erfc(math.sqrt(half))) if df % 2 else (1.0, math.exp(-half))
+    while shape < df / 2:
+        tail += math.exp(shape * math.log(half) - half - math.lgamma(shape + 1))
+        shape += 1
+    return min(tail, 1.0)
+
+
+def _beta_fraction(a: float, b: float, x: float, depth: int) -> float:
+    """1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta function, from the ``depth``-th term inwards."""
+    rest = 0.0
+    for n in range(depth, 0, -1):
+        m, at = n // 2, a + n
+        if n % 2:
+            share = -(a + m) * (a + b + m) / ((at - 1) * at)
+        else:
+            share = m * (b - m) / ((at - 1) * at)
+        rest = share * x / (1 + rest)
+    return 1 / (1 + rest)
 
 
 def betainc_regularized(a: float, b: float, x: float) -> float:
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x))
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1 - front * _betacf(b, a, 1 - x) / b
+    """Regularized incomplete beta function by its continued fraction, deepened until it settles."""
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    if x > (a + 1) / (a + b + 2):  # the fraction converges fast on the other side
+        return 1 - betainc_regularized(b, a, 1 - x)
+    depth, value = 32, _beta_fraction(a, b, x, 16)
+    while abs((better := _beta_fraction(a, b, x, depth)) - value) > 1e-14 * abs(better) and depth < 1 << 20:
+        depth, value = 2 * depth, better
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    return math.exp(scale + a * math.log(x) + b * math.log1p(-x)) * better / a
 
 
 def f_sf(x: float, d1: float, d2: float) -> float:

@@ -12,7 +12,7 @@ exactly; LIKE and NOT IN filters ignore case only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.expressions import (
@@ -39,6 +39,11 @@ COVERAGE_TABLE = "population_vaccinated"
 COVERAGE_VIEW = "population_vaccinated_view"
 
 
+def _by_location() -> list[Column]:
+    """Sort keys that list locations in order and can split the rows of a large one over tasks."""
+    return [F.col("location"), parse_dmy("date"), F.col("reported_at")]
+
+
 # ---------------------------------------------------------------- simple reports
 
 
@@ -55,7 +60,7 @@ def listing_of(case: DataFrame) -> DataFrame:
     return (
         case.where(F.col("continent").isNotNull())
         .select("location", "date", "total_cases", "new_cases", "total_deaths", "population")
-        .orderBy("location")
+        .orderBy(*_by_location())
     )
 
 
@@ -78,7 +83,7 @@ def death_percentage_of(case: DataFrame) -> DataFrame:
             "total_deaths",
             ratio_percent(lenient_double("total_deaths"), "total_cases").alias("death_percentage"),
         )
-        .orderBy("location")
+        .orderBy(*_by_location())
     )
 
 
@@ -94,7 +99,7 @@ def _infection_rate(case: DataFrame) -> DataFrame:
         "population",
         "total_cases",
         ratio_percent("total_cases", "population").alias("infection_rate"),
-    ).orderBy("location")
+    ).orderBy(*_by_location())
 
 
 def infection_rate_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +410,63 @@ def panel_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def continent_toll_of(case: DataFrame) -> DataFrame:
+    peaks = (
+        case.where(blank_to_null("continent").isNotNull())
+        .groupBy("continent", "location")
+        .agg(
+            F.max("population").alias("population"),
+            F.max("total_cases").alias("total_cases"),
+            F.max(leading_integer_or_null("total_deaths")).alias("total_deaths"),
+        )
+    )
+    counted = lambda column: F.sum(F.when(F.col("population").isNotNull(), F.col(column)))
+    return peaks.groupBy("continent").agg(
+        F.count("*").alias("n_locations"),
+        *(F.sum(c).alias(c) for c in ("population", "total_cases", "total_deaths")),
+        ratio_percent(F.sum("total_deaths"), F.sum("total_cases")).alias("death_percentage"),
+        ratio_percent(counted("total_cases"), F.sum("population")).alias("infection_rate"),
+        ratio_percent(counted("total_deaths"), F.sum("population")).alias("death_rate"),
+    )
+
+
+def continent_toll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak cases, deaths and population of each continent's locations, summed, with their rates.
+
+    Infection and death rates leave out locations of unknown population.
+    """
+    return continent_toll_of(feeds.case_reports(spark, data_dir))
+
+
+def unmatched_vaccinations_of(case: DataFrame, vacc: DataFrame) -> DataFrame:
+    spelling = [F.lower(F.trim("location")).alias("_name"), parse_dmy("date").alias("_day")]
+    reports = vacc.groupBy(*JOIN_KEYS).agg(
+        F.count("*").alias("n"), F.sum(leading_integer_or_null("new_vaccinations")).alias("doses")
+    )
+    exact = case.select(*JOIN_KEYS).distinct().withColumn("_met", F.lit(True))
+    similar = case.select(*spelling).distinct().withColumn("_similar", F.lit(True))
+    joined = reports.join(exact, JOIN_KEYS, "left").select("*", *spelling).join(similar, ["_name", "_day"], "left")
+    lost = F.col("_met").isNull()
+    return (
+        joined.groupBy("location")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(lost, F.col("n")).otherwise(0)).alias("n_lost"),
+            F.sum(F.when(lost, F.col("doses"))).alias("lost_doses"),
+            F.sum(F.when(lost & F.col("_similar"), F.col("n")).otherwise(0)).alias("n_recoverable"),
+        )
+        .where("n_lost > 0")
+    )
+
+
+def unmatched_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dose reports without a case report of the same location and date text, per location.
+
+    ``n_recoverable`` of them would join if outer spaces, letter case and date padding were ignored.
+    """
+    return unmatched_vaccinations_of(feeds.case_reports(spark, data_dir), feeds.vaccination_reports(spark, data_dir))
+
+
 def case_reports_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the case feed into a table holding the latest version of each location and date.
 

@@ -196,3 +196,29 @@ SELECT location, report_date, daily_doses,
          AS cumulative_doses
 FROM daily
 """
+
+_DEATHS = "TRY_CAST(NULLIF(regexp_extract(total_deaths, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT)"
+
+CONTINENT_TOLL_SQL = f"""
+WITH peaks AS (
+  SELECT continent, location, max(population) AS p, max(total_cases) AS c, max({_DEATHS}) AS d
+  FROM case_reports WHERE continent <> '' GROUP BY continent, location)
+SELECT continent, count(*) AS n_locations, sum(p)::BIGINT AS population, sum(c)::BIGINT AS total_cases,
+       sum(d)::BIGINT AS total_deaths, sum(d) / NULLIF(sum(c), 0) * 100 AS death_percentage,
+       sum(c) FILTER (WHERE p IS NOT NULL) / NULLIF(sum(p), 0) * 100 AS infection_rate,
+       sum(d) FILTER (WHERE p IS NOT NULL) / NULLIF(sum(p), 0) * 100 AS death_rate
+FROM peaks GROUP BY continent
+"""
+
+UNMATCHED_VACCINATIONS_SQL = f"""
+WITH reports AS (
+  SELECT location, TRY_CAST(NULLIF(regexp_extract(new_vaccinations, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS doses,
+         NOT EXISTS (SELECT 1 FROM case_reports c WHERE c.location = v.location AND c.date = v.date) AS lost,
+         (lower(trim(location)), {_dmy('date')}) IN (
+           SELECT (lower(trim(location)), {_dmy('date')}) FROM case_reports
+           WHERE location IS NOT NULL AND {_dmy('date')} IS NOT NULL) AND {_dmy('date')} IS NOT NULL AS respelled
+  FROM vaccination_reports v)
+SELECT location, count(*) AS n_rows, count(*) FILTER (WHERE lost) AS n_lost,
+       (sum(doses) FILTER (WHERE lost))::BIGINT AS lost_doses, count(*) FILTER (WHERE lost AND respelled) AS n_recoverable
+FROM reports GROUP BY location HAVING n_lost > 0
+"""

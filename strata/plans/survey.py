@@ -80,6 +80,31 @@ def standardized_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("respondent_id", "submitted_at", *Z_COLUMNS).dropDuplicates(["respondent_id", "submitted_at"])
 
 
+def standardized_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, interpolated quartiles, mean and maximum of each standardized rating, copies counted."""
+    z, _ = scaled(spark, data_dir)
+    return profile.summary_stats(z, Z_COLUMNS, []).drop("n_missing")
+
+
+def survey_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respondents with repeated rows, skipped ratings or no usable age.
+
+    A submission is one respondent at one time; copies are counted in ``n_rows`` only.
+    """
+    skipped = F.greatest(*(F.col(c).isNull() for c in RATING_COLUMNS))
+    submissions = feeds.survey_responses(spark, data_dir).groupBy("respondent_id", "submitted_at").agg(
+        F.count("*").alias("n"),
+        F.max(skipped).cast("bigint").alias("incomplete"),
+        F.max(F.coalesce(F.col("age") == 0, F.lit(True))).cast("bigint").alias("without_age"),
+    )
+    return submissions.groupBy("respondent_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("*").alias("n_submissions"),
+        F.sum("incomplete").alias("n_incomplete"),
+        F.sum("without_age").alias("n_without_age"),
+    ).where("n_rows > 1 OR n_incomplete > 0 OR n_without_age > 0")
+
+
 def extreme_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized rating holding the lowest value and the one holding the highest."""
     z, _ = scaled(spark, data_dir)
@@ -172,9 +197,9 @@ def segmentation(spark: SparkSession, data_dir: str, features: list[str] | None
     """Standardized input rows and their Ward tree, labelled at the cuts ``ks``.
 
     The tree is materialized in the checkpoint folder; within one application the
-    same (data, features, cuts) is built once and reused by the reports below.
+    same (files, features, cuts) is built once and reused by the reports below.
     """
-    key = (spark.sparkContext.applicationId, data_dir, tuple(features or ()), tuple(ks))
+    key = (spark.sparkContext.applicationId, data_dir, feeds.table_version(spark, data_dir, "survey_responses"), tuple(features or ()), tuple(ks))
     if key in _TREES:
         return _TREES[key]
     z, usable = scaled(spark, data_dir)
@@ -334,7 +359,7 @@ _KMEANS: dict[tuple, tuple] = {}
 
 
 def _kmeans(spark: SparkSession, data_dir: str, starts: int = 100, seed: int = 123):
-    key = (spark.sparkContext.applicationId, data_dir, starts, seed)
+    key = (spark.sparkContext.applicationId, data_dir, feeds.table_version(spark, data_dir, "survey_responses"), starts, seed)
     if key in _KMEANS:
         return _KMEANS[key]
     z, usable = scaled(spark, data_dir)
@@ -431,7 +456,7 @@ _SWEEPS: dict[tuple, tuple] = {}
 
 
 def _sweep(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, feeds.table_version(spark, data_dir, "survey_responses"))
     if key in _SWEEPS:
         return _SWEEPS[key]
     seg = segmentation(spark, data_dir, SWEEP_FEATURES, ks=tuple(range(3, 17)))

@@ -9,6 +9,7 @@ local copy, a cluster file system or an object store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CASE_REPORTS_SCHEMA = T.StructType(
@@ -108,6 +109,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int]:
+    """Changes when the files of a table change: their rows, names, sizes and times, read without any column."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    total = read_table(spark, data_dir, name).agg(F.count("*"), F.sum(file.cast("decimal(38,0)"))).first()
+    return int(total[0]), int(total[1] or 0)
+
+
 def case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "case_reports")
 

@@ -27,6 +27,8 @@ CASES = [
     (panel.typed_vaccination_reports, panel_sql.TYPED_VACCINATION_REPORTS_SQL),
     (panel.panel_key_duplicates, panel_sql.PANEL_KEY_DUPLICATES_SQL),
     (panel.case_reports_upsert, panel_sql.CASE_REPORTS_UPSERT_SQL),
+    (panel.continent_toll, panel_sql.CONTINENT_TOLL_SQL),
+    (panel.unmatched_vaccinations, panel_sql.UNMATCHED_VACCINATIONS_SQL),
 ]
 
 

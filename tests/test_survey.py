@@ -14,8 +14,10 @@ from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
     [
         (survey.survey_summary_stats, survey_sql.SURVEY_SUMMARY_STATS_SQL),
         (survey.standardized_ratings, survey_sql.STANDARDIZED_RATINGS_SQL),
+        (survey.standardized_summary, survey_sql.STANDARDIZED_SUMMARY_SQL),
+        (survey.survey_audit, survey_sql.SURVEY_AUDIT_SQL),
     ],
-    ids=["survey_summary_stats", "standardized_ratings"],
+    ids=["survey_summary_stats", "standardized_ratings", "standardized_summary", "survey_audit"],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_survey_profiles_match_duckdb(spark, data_root, job, sql, scale):
@@ -64,3 +66,12 @@ def test_rating_distances_pairs(spark, sf0001):
     assert len(rows) == ids * (ids - 1) // 2
     assert all(r.distance >= 0 for r in rows)
     assert all((r.respondent_a, r.submitted_a) < (r.respondent_b, r.submitted_b) for r in rows)
+
+
+def test_a_changed_table_gets_a_new_tree(spark, tmp_path, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/survey_responses.parquet")
+    for part in (rows.where("respondent_id % 2 = 0"), rows):
+        part.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/survey_responses.parquet")
+        spark.catalog.refreshByPath(str(tmp_path))
+        complete = survey.input_rows(part).select("respondent_id", "submitted_at").distinct().count()
+        assert survey.ward_cut(spark, str(tmp_path)).select("respondent_id", "submitted_at").distinct().count() == complete
