@@ -238,19 +238,25 @@ def test_network_predicts_held_out_texts_better_than_frequencies(spark, sf001):
     assert scores[1] == scores[2] == (0, 0.0, None) and scores[3] == scores[4] and scores[3][1] < 0
 
 
-def test_training_order_is_a_keyed_permutation_of_whole_texts(docs, empty, texts):
+def test_training_order_is_a_keyed_permutation_of_whole_texts(docs, empty, texts, tmp_path):
     for n in (1, 2, 5, 100, 1025):
         places = training_shards.permute(np.arange(n), n, 7)
         assert sorted(places.tolist()) == list(range(n))
         assert (training_shards.permute(places, n, 7, inverse=True) == np.arange(n)).all()
-    shards = training_shards.write_shards(docs, key=3, length=64, per_shard=10).cache()
-    assert all(len(r.payload) == 64 * r.n_sequences and r.first_place == 10 * r.shard for r in shards.collect())
-    order = rows_of(training_shards.read_from(shards, 0, 64))
+    ranks = byte_bpe.default_ranks()
+    end = training_shards.end_id(ranks)
+    kind = np.dtype(training_shards.id_type(end))
+    shards = training_shards.write_shards(docs, 3, ranks, str(tmp_path / "shards"), length=64, per_shard=10)
+    listed = shards.collect()
+    assert all(os.path.getsize(r.path) == 64 * kind.itemsize * r.n_sequences and r.first_place == 10 * r.shard for r in listed)
+    order = rows_of(training_shards.read_from(shards, 0))
     assert sorted(order) == list(range(len(order)))
-    assert training_shards.read_from(shards, 17, 64).count() == len(order) - 17
-    # Back in their first order, the sequences hold each text once.
+    assert rows_of(training_shards.read_from(shards, 17)) == {p: row for p, row in order.items() if p >= 17}
+    # Back in their first order, the sequences hold each text once, as token ids.
     index = training_shards.permute(np.arange(len(order)), len(order), 3, inverse=True)
-    data = b"".join(bytes(order[p][0]) for p in np.argsort(index))
-    found = Counter(part for part in data.split(b"\xff"))
-    assert all(found[t] >= n for t, n in Counter(t.encode() for t in texts.values() if t).items())
-    assert training_shards.write_shards(empty, key=3).count() == 0
+    ids = np.frombuffer(b"".join(bytes(order[p][0]) for p in np.argsort(index)), kind)
+    own = byte_bpe.codec(ranks)
+    found = Counter(own.decode(part[part != end]) for part in np.split(ids, np.flatnonzero(ids == end) + 1))
+    written = Counter(t.encode() for t in texts.values() if t is not None)
+    assert found.keys() == written.keys() and all(found[t] == n for t, n in written.items() if t) and found[b""] >= written[b""]
+    assert training_shards.write_shards(empty, 3, ranks, str(tmp_path / "none")).count() == 0
