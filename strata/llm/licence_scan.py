@@ -1,13 +1,17 @@
 """Which licence covers each file: notices in its text, or the licence file of a directory above.
 
-Lines that speak of a licence are compared with known notices by the cosine of sparse
-TF-IDF vectors; how many files use each term is counted over the whole corpus. A file
-that is mostly notice licenses its directory. Files without a notice of their own inherit
-from the nearest such directory. Everything here is DataFrame functions.
+Whole files and the comments at their head are compared with full licence texts, and
+lines that speak of a licence with known notices, by the cosine of sparse TF-IDF vectors;
+how many files use each term is counted over the whole corpus. A file that is a licence
+text licenses its directory, and so does a notice in a file named like a licence file.
+Files without a licence of their own inherit from the nearest such directory. Everything
+here is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +36,34 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 ]
-#: A line is compared with the notices if it holds one of these.
+#: Full licence texts, each in a file named after its licence.
+TEXTS = Path(__file__).parent / "licences"
+#: A file or line is compared with licences if it holds one of these, as every licence text does.
 NOTICE = r"(?i)licen[cs]|public domain|redistribution|hereby granted"
 MIN_COSINE = 0.6
-#: A file licenses its directory if notices make up this share of its characters.
-FILE_SHARE = 0.5
+#: The same for full texts, which also have names and years of their own.
+MIN_TEXT_COSINE = 0.8
+#: Comments and blank lines at the head of a file.
+HEADER = r"\A(?:[ \t]*+(?:(?:#|//|/?\*|--|;|%|<!--)[^\n]*+)?+\n)++"
+#: Names of files that license their directory.
+LICENCE_FILE = (
+    r"(?i)(?:^|/)(?:[a-z0-9.]+[-_])?(?:un)?(?:licen[cs]es?|copying)(?:[-_][a-z0-9]+(?:\.[0-9]+)*)*"
+    r"(?:\.(?:txt|md|rst|html?|lesser|lib|mit|bsd|apache|gpl))?$"
+)
+#: What a licence was found in; the first of these counts.
+WHOLE, HEAD, LINE = range(3)
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """(licence, full text) of known licences."""
+    texts = {file.stem: file.read_text("utf-8") for file in sorted(TEXTS.glob("*.txt"))}
+    # Apart from its name and one section, the Affero licence has the text of GPL-3.0.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    return sorted(texts.items())
 
 
 def terms(text: Column) -> Column:
@@ -56,9 +82,15 @@ def _vectors(lines: DataFrame, weights: DataFrame, rarest: Column, key: list[str
 
 
 def notices(files: DataFrame) -> DataFrame:
-    """(path, licence, cosine, share): the best licence of each file's notices, ties by name."""
+    """(path, licence, cosine, whole): the best licence of each file, ties by name.
+
+    ``whole`` tells whether the file as a whole is that licence's text.
+    """
     spark = files.sparkSession
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, licence string, line string")
+    known_texts = [(licence, line, False) for licence, line in TEMPLATES] + [(*text, True) for text in licence_texts()]
+    templates = spark.createDataFrame(
+        [(i, *t) for i, t in enumerate(known_texts)], "template int, licence string, line string, full boolean"
+    )
     known = sorted({t for (t,) in templates.select(F.explode(terms(F.col("line")))).collect()})
     used = F.array_intersect(terms(F.col("text")), F.array(*map(F.lit, known)))
     n = files.count()
@@ -67,29 +99,41 @@ def notices(files: DataFrame) -> DataFrame:
     weights = spark.createDataFrame([(t,) for t in known], "term string").join(found, "term", "left")
     rarest = F.log(F.lit(1.0 + n))
     weights = cut_lineage(weights.select("term", (F.coalesce("rarity", rarest) + 0.1).alias("rarity")))
+    part = lambda kind, line: F.struct(F.lit(kind).alias("kind"), line.alias("line"))
+    parts = F.concat(
+        F.array(part(WHOLE, F.col("text")), part(HEAD, F.regexp_extract("text", HEADER, 0))),
+        F.transform(F.array_distinct(F.split("text", "\n")), lambda line: part(LINE, line)),
+    )
     lines = (
         files.where(F.col("text").rlike(NOTICE))
-        .select("path", F.length("text").alias("size"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+        .select("path", F.inline(parts))
         .where(F.col("line").rlike(NOTICE))
+        .withColumn("full", F.col("kind") != LINE)
+        .withColumn("line_id", F.xxhash64("line", "full"))
     )
     # A notice that stands in thousands of files is compared once.
-    distinct = cut_lineage(lines.select("line").distinct().withColumn("line_id", F.xxhash64("line")))
-    mine = _vectors(distinct, weights, rarest, ["line_id"])
-    theirs = _vectors(templates, weights, rarest, ["template"]).withColumnRenamed("weight", "other")
+    distinct = cut_lineage(lines.select("line_id", "full", "line").distinct())
+    mine = _vectors(distinct, weights, rarest, ["line_id", "full"])
+    theirs = _vectors(templates, weights, rarest, ["template", "full"]).withColumnRenamed("weight", "other")
     cosines = (
-        mine.join(F.broadcast(theirs), "term")
-        .groupBy("line_id", "template")
+        mine.join(F.broadcast(theirs), ["term", "full"])
+        .groupBy("line_id", "template", "full")
         .agg(F.sum(F.col("weight") * F.col("other")).alias("cosine"))
-        .where(F.col("cosine") >= MIN_COSINE)
+        .where(F.col("cosine") >= F.when(F.col("full"), MIN_TEXT_COSINE).otherwise(MIN_COSINE))
         .join(F.broadcast(templates.select("template", "licence")), "template")
     )
     best = cosines.groupBy("line_id").agg(F.min(F.struct((-F.round("cosine", 9)).alias("lack"), "licence")).alias("best"))
     return (
-        lines.withColumn("line_id", F.xxhash64("line"))
+        lines.select("path", "kind", "line_id")
         .join(best, "line_id")
-        .groupBy("path", "size")
-        .agg(F.min("best").alias("best"), F.sum(F.length("line")).alias("notice"))
-        .select("path", "best.licence", (-F.col("best.lack")).alias("cosine"), (F.col("notice") / F.col("size")).alias("share"))
+        .groupBy("path")
+        .agg(F.min(F.struct("kind", "best")).alias("first"))
+        .select(
+            "path",
+            "first.best.licence",
+            (-F.col("first.best.lack")).alias("cosine"),
+            (F.col("first.kind") == WHOLE).alias("whole"),
+        )
     )
 
 
@@ -108,7 +152,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
     """
     files = files.select("path", "text")
     own = cut_lineage(notices(files.where("path IS NOT NULL")))
-    licensed = own.where(F.col("share") >= FILE_SHARE).groupBy(parent(F.col("path")).alias("directory")).agg(
+    licensed = own.where(F.col("whole") | F.col("path").rlike(LICENCE_FILE)).groupBy(parent(F.col("path")).alias("directory")).agg(
         F.min(F.struct((-F.col("cosine")).alias("lack"), "path", "licence")).alias("by")
     )
     directories = files.where("path IS NOT NULL").select(parent(F.col("path")).alias("directory")).distinct()
@@ -123,7 +167,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
     )
     return (
         files.select("path", parent(F.col("path")).alias("of"))
-        .join(own, "path", "left")
+        .join(own.drop("whole"), "path", "left")
         .join(inherited, "of", "left")
         .select(
             "path",

@@ -227,6 +227,22 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licence_scan.scan_licences(files.limit(0)).count() == 0
 
 
+def test_full_licence_texts_license_their_directory_and_single_notices_do_not(spark):
+    texts = dict(licence_scan.licence_texts())
+    mit = texts["MIT"].replace("(MIT)", "(MIT)\n\nCopyright (c) 2020 Some Person")
+    rows = [(f"{name}/about", text) for name, text in texts.items()] + [(f"{name}/src/x.c", "int x;") for name in texts]
+    rows += [("m/terms", mit), ("m/x.c", "int x;"), ("n/1", "Released under the MIT License."), ("n/2", "plain words")]
+    rows += [("h/x.c", "".join(f"// {line}\n" for line in mit.split("\n")) + "int long_code;\n" * 500), ("h/y.c", "int y;")]
+    found = {k: v[0] for k, v in rows_of(licence_scan.scan_licences(spark.createDataFrame(rows, "path string, text string"))).items()}
+    for name in texts:
+        assert found[f"{name}/about"] == found[f"{name}/src/x.c"] == name
+    assert found["m/x.c"] == found["n/1"] == found["h/x.c"] == "MIT"
+    assert found["n/2"] is None and found["h/y.c"] is None
+    names = ["LICENSE", "a/COPYING.LESSER", "LICENSE-MIT", "Licence.txt", "UNLICENSE", "LICENSE-APACHE-2.0", "license.py", "relicensed", "x/1"]
+    matched = spark.createDataFrame([(n,) for n in names], "path string").where(F.col("path").rlike(licence_scan.LICENCE_FILE))
+    assert [r.path for r in matched.collect()] == names[:6]
+
+
 def test_network_predicts_held_out_texts_better_than_frequencies(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held = docs.where("doc_id % 5 = 0")
