@@ -1,8 +1,8 @@
 """Personal data: pattern matches, and terms that give a protected person away.
 
 Addresses and numbers are found by patterns. A term that is no such value itself can
-still reveal one: if nearly every text that uses the term names the same value beside
-it, the term identifies that value. Co-occurrence counts over the whole corpus measure
+still reveal one: if nearly every text that uses the term names the same value, the
+term identifies that value. Co-occurrence counts over the whole corpus measure
 this, and terms beyond the disclosure threshold are hidden wherever they occur.
 
 Everything here is DataFrame functions.
@@ -28,11 +28,11 @@ KINDS: dict[str, tuple[str, str]] = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
 }
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
-#: Characters read on each side of a value for the terms that stand beside it.
+#: Texts that hold a value between the same characters, so many on each side, count as copies.
 CONTEXT = 60
-#: A term discloses a value if it stands beside it in this many different contexts at least ...
+#: A term discloses a value if this many texts that are no copies hold both ...
 MIN_CONTEXTS = 3
-#: ... and if this share of the documents that use the term name that value beside it.
+#: ... and if this share of the documents that use the term name that value.
 MIN_SHARE = 0.8
 
 
@@ -118,36 +118,42 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
 
 
-def _beside(text: Column, span: Column) -> Column:
-    """The whole words around a value, without the cut words at both ends."""
+def _around(text: Column, span: Column) -> Column:
+    """Hash of the characters on both sides of a value."""
     first = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    before = F.substring(text, first + 1, span["start"] - first)
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
-    return F.concat_ws(" ", F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", ""))
+    return F.xxhash64(F.substring(text, first + 1, span["start"] - first), F.substring(text, span["end"] + 1, F.lit(CONTEXT)))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(term, information) for terms that identify a protected value.
 
-    ``found`` has (doc_id, value, context), one row per protected value. Copies of a
-    text repeat a context and add no evidence. ``information`` is the pointwise
-    mutual information of term and value in bits.
+    ``found`` has one row per document with protected values: ``values`` with the
+    ``context`` of each, a ``text_id`` that equal texts share, the ``terms`` of the text
+    outside the values, and those that stand ``inside`` values only. Copies and near
+    copies of a text repeat a context and add no evidence. ``information`` is the
+    pointwise mutual information of term and value in bits.
     """
-    values = found.groupBy("value").agg(F.countDistinct("doc_id").alias("n_value"), F.countDistinct("context").alias("contexts"))
+    # Equal texts are counted together before their terms are paired with values.
+    texts = found.groupBy("text_id").agg(F.count("*").alias("copies"), F.first("values").alias("values"), F.first("terms").alias("terms"))
+    named = texts.select("text_id", "copies", F.inline("values")).groupBy("text_id", "copies", "value").agg(F.min("context").alias("context"))
+    frequent = named.groupBy("value").agg(F.sum("copies").alias("n_value"), F.countDistinct("context").alias("contexts"))
+    named = named.join(frequent.where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"), "value")
     pairs = (
-        found.join(values.where(F.col("contexts") >= MIN_CONTEXTS).select("value", "n_value"), "value")
-        .select("doc_id", "value", "n_value", "context", F.explode(_terms(F.col("context"))).alias("term"))
+        named.join(texts.select("text_id", "terms"), "text_id")
+        .select("value", "n_value", "copies", "context", F.explode("terms").alias("term"))
         .groupBy("term", "value", "n_value")
-        .agg(F.countDistinct("doc_id").alias("n_both"), F.countDistinct("context").alias("contexts"))
+        .agg(F.sum("copies").alias("n_both"), F.countDistinct("context").alias("contexts"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
     )
     pairs = cut_lineage(pairs)
     if pairs.isEmpty():
         return pairs.select("term", F.lit(0.0).alias("information"))
-    used = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term")
+    used = docs.select(F.explode(_terms(F.col("text"))).alias("term"), F.lit(1).alias("n"))
+    used = used.unionByName(found.select(F.explode("inside").alias("term"), F.lit(-1).alias("n")))
+    used = used.join(pairs.select("term").distinct(), "term")
     n_docs = docs.count()
     return (
-        pairs.join(used.groupBy("term").agg(F.count("*").alias("n_term")), "term")
+        pairs.join(used.groupBy("term").agg(F.sum("n").alias("n_term")), "term")
         .where(F.col("n_both") >= MIN_SHARE * F.col("n_term"))
         .withColumn("bits", F.log2(F.col("n_both") * n_docs / (F.col("n_term") * F.col("n_value"))))
         .groupBy("term")
@@ -173,10 +179,19 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     kinds may overlap. A null or empty text has none. ``doc_id`` must be unique.
     """
     docs = docs.select("doc_id", "text")
-    spans = docs.select("doc_id", "text", protected_spans(F.col("text")).alias("spans"))
-    beside = F.transform("spans", lambda s: F.struct(s["value"].alias("value"), _beside(F.col("text"), s).alias("context")))
-    spans = cut_lineage(spans.select("doc_id", "spans", beside.alias("beside")))
-    found = spans.select("doc_id", F.inline("beside"))
+    spans = cut_lineage(docs.select("doc_id", "text", protected_spans(F.col("text")).alias("spans")).select(
+        "doc_id", "spans", F.when(F.size("spans") > 0, F.col("text")).alias("text")
+    ))
+    found = cut_lineage(
+        spans.where("text IS NOT NULL")
+        .withColumn("terms", _terms(hide(F.col("text"), F.col("spans"), lambda s: F.lit(" "))))
+        .select(
+            F.xxhash64("text").alias("text_id"),
+            F.transform("spans", lambda s: F.struct(s["value"].alias("value"), _around(F.col("text"), s).alias("context"))).alias("values"),
+            "terms",
+            F.array_except(_terms(F.col("text")), "terms").alias("inside"),
+        )
+    )
     terms = cut_lineage(disclosing_terms(docs, found))
     spans = spans.select("doc_id", "spans")
     if terms.isEmpty():
@@ -186,8 +201,12 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     )
 
 
-def hide(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by the name of its kind; overlapping spans count as one."""
+def _kind_name(span: Column) -> Column:
+    return F.concat(F.lit("<"), span["kind"], F.lit(">"))
+
+
+def hide(text: Column, spans: Column, mark: Callable[[Column], Column] = _kind_name) -> Column:
+    """The text with each span replaced by its mark, the name of its kind; overlapping spans count as one."""
     return F.aggregate(
         F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], -s["end"], s["end"], s["kind"]))),
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
@@ -198,7 +217,7 @@ def hide(text: Column, spans: Column) -> Column:
                 F.concat(
                     done["out"],
                     F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                    F.lit("<"), s["kind"], F.lit(">"),
+                    mark(s),
                 ).alias("out"),
             ),
         ).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out"))),

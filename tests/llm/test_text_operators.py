@@ -211,6 +211,20 @@ def test_personal_data_and_disclosing_terms(spark):
     assert disclosure.sanitise(docs.limit(0)).count() == 0
 
 
+def test_names_far_from_the_address_or_at_the_ends_of_a_text_are_hidden(spark):
+    # All persons and letters are made up.
+    body = lambda i: " ".join(f"{chr(97 + i) * 3}{chr(97 + j) * 3}" for j in range(25))
+    rows = [(i, f"Millerova writes: {body(i)} jane@x.org {body(i + 5)} Janeta") for i in range(4)]
+    rows += [(4 + i, f"Quentin <q@y.org> {body(i + 10)}") for i in range(3)] + [(8, "someone writes"), (9, "nobody writes")]
+    # Near copies give no evidence that their words stand for the address.
+    rows += [(20 + i, f"change{i} copied {body(15)} sam@z.org {body(16)}") for i in range(5)]
+    hidden = rows_of(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i in range(4):
+        assert hidden[i][0] == f"<term> writes: {body(i)} <email> {body(i + 5)} <term>"
+    assert all(hidden[20 + i][0] == f"change{i} copied {body(15)} <email> {body(16)}" for i in range(5))
+    assert all(hidden[4 + i][0] == f"<term> <<email>> {body(i + 10)}" for i in range(3))
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     code = "long code " * 20
     rows = [
