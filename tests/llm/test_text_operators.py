@@ -268,6 +268,20 @@ def test_network_predicts_held_out_texts_better_than_frequencies(spark, sf001):
     assert scores[1] == scores[2] == (0, 0.0, None) and scores[3] == scores[4] and scores[3][1] < 0
 
 
+def test_every_word_is_learned_from_and_words_of_a_class_differ(spark):
+    assert sorted(np.concatenate([pseudo_likelihood.masked(np.arange(37), turn, 3) for turn in range(3)])) == list(range(37))
+    words: dict[int, str] = {}
+    for i in range(1000):
+        data = np.frombuffer(f"w{i}".encode(), np.uint8)
+        _, classes, place = pseudo_likelihood.word_classes(pseudo_likelihood.tx.TextSlice(data, np.array([0, len(data)])))
+        if (kind := int(classes[place][0])) in words:
+            break
+        words[kind] = f"w{i}"
+    rows = [(j, words[kind]) for j in range(4)] + [(4, f"w{i}")]
+    scores = rows_of(pseudo_likelihood.score(spark.createDataFrame(rows, "doc_id long, text string"), pseudo_likelihood.WindowNetwork.fresh().parameters))
+    assert scores[0][1] - scores[4][1] == pytest.approx(np.log(4))
+
+
 def test_training_order_is_a_keyed_permutation_of_whole_texts(docs, empty, texts, tmp_path):
     for n in (1, 2, 5, 100, 1025):
         places = training_shards.permute(np.arange(n), n, 7)
