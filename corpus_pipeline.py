@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, decontaminate, disclosure, jaccard_join, quality_ledger
-from strata.llm.frames import read_documents
+from strata.llm.frames import read_documents, with_row_keys
 from strata.sources.feeds import table_path
 from strata.sources.tables import cut_lineage
 
@@ -23,9 +23,13 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar texts: the one with the smallest id."""
-    groups = jaccard_join.similar_documents(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of similar texts: the one with the smallest id, null ids last."""
+    rows = with_row_keys(docs)
+    groups = jaccard_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    chosen = groups.groupBy("component_id").agg(first).select("first._row")
+    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.frames import read_documents
+from strata.llm.frames import read_documents, with_row_keys
 from strata.sources.tables import cut_lineage
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
@@ -227,9 +227,10 @@ def hide(text: Column, spans: Column, mark: Callable[[Column], Column] = _kind_n
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with protected values and disclosing terms replaced by the names of their kinds."""
-    hidden = find_disclosures(docs).where(F.size("spans") > 0).withColumnRenamed("spans", "_spans")
+    rows = with_row_keys(docs)
+    hidden = find_disclosures(rows.select(F.col("_row").alias("doc_id"), "text")).where(F.size("spans") > 0)
     return (
-        docs.join(hidden, "doc_id", "left")
+        rows.join(hidden.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans")), "_row", "left")
         .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(hide(F.col("text"), F.col("_spans"))))
         .select(docs.columns)
     )

@@ -6,15 +6,22 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.feeds import table_path
+from strata.sources.tables import cut_lineage
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a unique number ``_row`` for each row, stored so that a repeated task cannot change it."""
+    return cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def add_columns(
     df: DataFrame, schema: T.StructType, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 ) -> DataFrame:

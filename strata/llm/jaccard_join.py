@@ -131,7 +131,8 @@ def _pack(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket, with the values of each column as bytes."""
     order = np.argsort(bucket, kind="stable")
     found, at = np.unique(bucket[order], return_index=True)
-    packed = [pa.array([x.tobytes() for x in np.split(values[order], at[1:])], pa.binary()) for values in columns.values()]
+    parts = lambda values: np.split(values[order], at[1:])[: len(found)]  # without any values, split still gives one part
+    packed = [pa.array([x.tobytes() for x in parts(values)], pa.binary()) for values in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *packed], names=["bucket", *columns])
 
 

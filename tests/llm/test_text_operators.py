@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import abuse_markers, byte_bpe, decontaminate, disclosure, fm_index, jaccard_join, licence_scan
 from strata.llm import pseudo_likelihood, quality_ledger, suffix_array, training_shards
 
@@ -115,6 +116,17 @@ def test_similar_documents_are_linked_exactly(docs, empty, texts, monkeypatch):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_rows_without_an_id_and_repeated_rows_are_kept_once(spark):
+    # The address is made up.
+    rows = [(None, "a text of its own without any id"), (2, "write to someone@x.org about it"), (None, "one two three four")]
+    rows += [(2, rows[1][1])] * 2 + [(7, "one two three four"), (5, "one two three four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], rows[-1]])
+    hidden = corpus_pipeline.personal_data(spark, docs, "")
+    assert Counter(r.text for r in hidden.collect()) == Counter(t.replace("someone@x.org", "<email>") for _, t in rows)
+
+
 def test_leaks_equal_window_search(spark, docs, empty, texts):
     long = texts[8].split()
     items = [("b", " ".join(long[:30])), ("a", " ".join(long[20:45]).upper()), ("a", " ".join(long[20:45]).upper()), ("c", "one Two three"), ("d", None), ("e", "")]
