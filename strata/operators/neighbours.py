@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.sources.tables import cut_lineage
 
 #: Points of a cell, as long as the sample is fine enough for that.
-CELL_POINTS = 2048
+CELL_POINTS = 512
 #: Points that the planes are laid through, and how many of them a cell holds at least.
 SAMPLE_POINTS = 1 << 16
 SAMPLE_PER_CELL = 16

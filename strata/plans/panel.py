@@ -327,8 +327,10 @@ def coverage_view(spark: SparkSession, data_dir: str, view: str = COVERAGE_VIEW)
 # ---------------------------------------------------------------- typing and validation
 
 
-def typed_case_rows(case: DataFrame) -> DataFrame:
+def typed_case_rows(case: DataFrame, *raw: str) -> DataFrame:
+    """The case feed with typed columns, beside its ``raw`` columns."""
     return case.select(
+        *raw,
         "iso_code",
         blank_to_null("continent").alias("continent"),
         "location",
@@ -355,8 +357,10 @@ def typed_case_reports(
     return typed
 
 
-def typed_vaccination_rows(vacc: DataFrame) -> DataFrame:
+def typed_vaccination_rows(vacc: DataFrame, *raw: str) -> DataFrame:
+    """The dose feed with typed columns, beside its ``raw`` columns."""
     return vacc.select(
+        *raw,
         "location",
         parse_dmy("date").alias("report_date"),
         leading_integer_or_null("new_vaccinations").alias("new_vaccinations"),

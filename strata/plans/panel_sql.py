@@ -222,3 +222,43 @@ SELECT location, count(*) AS n_rows, count(*) FILTER (WHERE lost) AS n_lost,
        (sum(doses) FILTER (WHERE lost))::BIGINT AS lost_doses, count(*) FILTER (WHERE lost AND respelled) AS n_recoverable
 FROM reports GROUP BY location HAVING n_lost > 0
 """
+
+
+def _latest(table: str, columns: str) -> str:
+    """The last version of each location, however spelled, and day of a feed."""
+    return f"""
+SELECT lower(trim(location)) AS place, {_dmy('date')} AS report_date, {columns}
+FROM {table} WHERE {_dmy('date')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY place, report_date ORDER BY reported_at DESC, location DESC, date DESC) = 1
+"""
+
+
+_LATEST_CASES = _latest(
+    "case_reports", f"location, NULLIF(continent, '') AS continent, population, total_cases, new_cases, {_DEATHS} AS total_deaths"
+)
+_LATEST_DOSES = _latest(
+    "vaccination_reports",
+    "TRY_CAST(NULLIF(regexp_extract(new_vaccinations, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS new_vaccinations",
+)
+
+CLEAN_PANEL_SQL = f"""
+WITH cases AS ({_LATEST_CASES}), doses AS ({_LATEST_DOSES}), panel AS (
+  SELECT c.*, d.new_vaccinations,
+         (SELECT sum(e.new_vaccinations)::BIGINT FROM doses e
+          WHERE e.place = c.place AND e.report_date <= c.report_date) AS cumulative_doses
+  FROM cases c LEFT JOIN doses d USING (place, report_date))
+SELECT location, report_date, continent, population, total_cases, new_cases, total_deaths, new_vaccinations, cumulative_doses,
+       total_cases / NULLIF(population, 0) * 100 AS infection_rate,
+       total_deaths / NULLIF(total_cases, 0) * 100 AS death_percentage,
+       cumulative_doses / NULLIF(population, 0) * 100 AS percent_vaccinated
+FROM panel
+"""
+
+CASE_TREND_SQL = f"""
+WITH cases AS ({_LATEST_CASES}), means AS (
+  SELECT c.place, c.location, c.report_date, c.new_cases, avg(w.new_cases) AS mean_7d
+  FROM cases c JOIN cases w ON w.place = c.place AND w.report_date BETWEEN c.report_date - 6 AND c.report_date
+  GROUP BY ALL)
+SELECT m.location, m.report_date, m.new_cases, m.mean_7d, (m.mean_7d - e.mean_7d) / NULLIF(e.mean_7d, 0) * 100 AS change_percent
+FROM means m LEFT JOIN means e ON e.place = m.place AND e.report_date = m.report_date - 7
+"""

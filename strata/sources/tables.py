@@ -111,6 +111,21 @@ def switch_rows(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def publish_table(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the only content of ``table``; readers see the old rows until the new ones are written in full."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table) or spark.table(table).schema.simpleString() != df.schema.simpleString():
+        recreate_table(spark, table, df.schema)
+    return switch_rows(df, table)
+
+
+def publish_view(spark: SparkSession, view: str, table: str) -> DataFrame:
+    """A catalog view over a stored table. It outlasts the session and follows the table's content."""
+    columns = ", ".join(f"`{c}`" for c in spark.table(table).columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}")
+    return spark.table(view)
+
+
 def upsert_latest(
     incoming: DataFrame,
     table: str,
