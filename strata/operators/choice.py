@@ -7,11 +7,9 @@ normalizes within each set:
 
     P(i in s) = exp(x_i . b) / sum_{j in s} exp(x_j . b)
 
-Fitting is Newton's method. Each step is one Spark aggregate over the cached
-design rows: the per-set softmax runs as a window over rows that are already
-hash-partitioned by the set id, so no step shuffles, and only the gradient
-(p values), the information matrix (p x p) and the log-likelihood reach the
-driver.
+Fitting is Newton's method over counted kinds of choice set (see
+:mod:`strata.operators.choice_sets`). Only gradients, information matrices and
+log-likelihoods reach the driver.
 """
 
 from __future__ import annotations
@@ -21,10 +19,11 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.choice_sets import count_sets, fit_side_by_side
+
 MAX_LEVELS = 10_000
 
 
@@ -200,46 +199,18 @@ def likelihood_parts(
     return float(row["ll"] or 0.0), grad, info, int(row["n_sets"] or 0)
 
 
-def fit_logit(
-    df: DataFrame,
-    terms: list[Term],
-    set_col: str = "choice_id",
-    choice_col: str = "choice",
-    max_iter: int = 100,
-    tol: float = 1e-10,
-) -> LogitModel:
-    """Maximum-likelihood conditional logit by Newton's method with step halving.
+def fit_logits(df: DataFrame, models: list[list[Term]], set_col: str = "choice_id", choice_col: str = "choice") -> list[LogitModel]:
+    """Maximum-likelihood conditional logits on the same choices, one for each list of terms.
 
-    ``df`` holds one row per alternative with a 0/1 choice and one column per term.
-    Starts at zero; a step that lowers the log-likelihood is halved. Raises on a
-    singular information matrix or when ``max_iter`` steps do not converge.
+    ``df`` holds one row per alternative with a 0/1 choice and one column per term. It is
+    read once, to count equal choice sets; the fits run side by side on the counts.
     """
-    data = df.select(set_col, choice_col, *[t.column for t in terms]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        beta = np.zeros(len(terms))
-        ll, grad, info, _ = likelihood_parts(data, terms, beta, set_col, choice_col)
-        for it in range(1, max_iter + 1):
-            try:
-                step = np.linalg.solve(info, grad)
-            except np.linalg.LinAlgError as exc:
-                raise ValueError("information matrix is singular; a term does not vary") from exc
-            t = 1.0
-            while True:
-                cand = beta + t * step
-                ll_new, grad_new, info_new, _ = likelihood_parts(data, terms, cand, set_col, choice_col)
-                if ll_new >= ll - 1e-12 * abs(ll) or t < 1e-8:
-                    break
-                t /= 2
-            converged = np.max(np.abs(cand - beta)) < tol * (1 + np.max(np.abs(beta))) or abs(
-                ll_new - ll
-            ) < tol * (1 + abs(ll))
-            beta, ll, grad, info = cand, ll_new, grad_new, info_new
-            if converged and np.max(np.abs(t * step)) < 1e-6:
-                cov = np.linalg.inv(info)
-                return LogitModel(terms, beta, cov, ll, it)
-        raise RuntimeError(f"logit fit did not converge in {max_iter} steps")
-    finally:
-        data.unpersist()
+    columns = list(dict.fromkeys(t.column for terms in models for t in terms))
+    kinds = count_sets(df, columns, set_col, choice_col)
+    kinds = kinds.withColumn("weights", F.array_repeat(F.col("n").cast("double"), len(models)))
+    used = [[columns.index(t.column) for t in terms] for terms in models]
+    fits = fit_side_by_side(kinds, used, len(columns))
+    return [LogitModel(terms, *fit) for terms, fit in zip(models, fits, strict=True)]
 
 
 # ----------------------------------------------------------------- distributions

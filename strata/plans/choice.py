@@ -57,10 +57,12 @@ class FittedStudy:
             return logit.dummy_terms({a: self.levels[a] for a in NON_PRICE}) + [PRICE_TERM]
         raise ValueError(kind)
 
-    def fit(self, kind: str) -> logit.LogitModel:
-        model = logit.fit_logit(self.rows, self.terms(kind))
-        model.levels = self.levels
-        return model
+    def fit(self, *kinds: str) -> logit.LogitModel | list[logit.LogitModel]:
+        """The model of one kind, or those of several, fitted together."""
+        models = logit.fit_logits(self.rows, [self.terms(kind) for kind in kinds])
+        for model in models:
+            model.levels = self.levels
+        return models if len(kinds) > 1 else models[0]
 
 
 def fitting_rows(answers: DataFrame) -> FittedStudy:
@@ -227,7 +229,7 @@ def likelihood_ratio_of(cat: logit.LogitModel, num: logit.LogitModel, spark: Spa
 def likelihood_ratio_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood ratio test of the numeric-price logit against the categorical-price logit."""
     study = _study(spark, data_dir)
-    return likelihood_ratio_of(study.fit("categorical"), study.fit("numeric"), spark)
+    return likelihood_ratio_of(*study.fit("categorical", "numeric"), spark)
 
 
 # ---------------------------------------------------------------- prediction
@@ -470,8 +472,7 @@ def choice_study(spark: SparkSession, data_dir: str, prefix: str = "choice_") ->
     markets = feeds.market_scenarios(spark, data_dir)
     changes = feeds.scenario_changes(spark, data_dir)
     study = fitting_rows(answers)
-    cat = study.fit("categorical")
-    num = study.fit("numeric")
+    cat, num = study.fit("categorical", "numeric")
     coefficients = coefficient_table(cat, spark).select(F.lit("categorical").alias("model"), "*").unionByName(
         coefficient_table(num, spark).select(F.lit("numeric").alias("model"), "*")
     )
