@@ -140,14 +140,19 @@ def scenario_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenario_changes")
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV with a header. Quoted values may hold commas; 'NA' is missing.
-
-    Pass ``schema`` in production: inference costs an extra pass over the files.
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, rejected: str | None = None) -> DataFrame:
+    """Read comma-separated text with a header line.
+
+    Quoted values may hold commas, line breaks and doubled quotes; ``NA``, quoted or not, is
+    missing; all other text is kept as it is. As a record may span lines, a file is read by one
+    task, so large imports should come as many files. Pass ``schema`` in production: inference
+    costs an extra pass, and a header that does not match the schema is an error. With
+    ``rejected``, a column of that name holds the text of records that do not fit the schema.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
+    options = {"header": True, "nullValue": "NA", "escape": '"', "multiLine": True}
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return spark.read.options(**options, inferSchema=True).csv(path)
+    if rejected:
+        schema = T.StructType([*schema, T.StructField(rejected, T.StringType())])
+        options["columnNameOfCorruptRecord"] = rejected
+    return spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
