@@ -36,7 +36,7 @@ class Cells:
 
     def __init__(self, sample: np.ndarray, depth: int):
         inner = (1 << depth) - 1
-        self.depth = depth
+        self.depth, self.width = depth, sample.shape[1]
         self.axis = np.zeros(inner, np.int64)
         self.plane = np.full(inner, np.inf)
         held = {0: sample}
@@ -62,6 +62,16 @@ class Cells:
             node = 2 * node + 1 + beyond
         return node - len(self.axis)
 
+    def regions(self) -> tuple[np.ndarray, np.ndarray]:
+        """(low, high) corners of the region of each cell; a region without a plane on some side is open there."""
+        width = self.width
+        low, high = np.full((2 * len(self.axis) + 1, width), -np.inf), np.full((2 * len(self.axis) + 1, width), np.inf)
+        for node, (axis, plane) in enumerate(zip(self.axis.tolist(), self.plane.tolist(), strict=True)):
+            for child in (2 * node + 1, 2 * node + 2):
+                low[child], high[child] = low[node], high[node]
+            high[2 * node + 1, axis] = low[2 * node + 2, axis] = plane
+        return low[len(self.axis) :], high[len(self.axis) :]
+
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)

@@ -34,6 +34,8 @@ INDEX_NAMES = [
     "frey", "mcclain", "dunn", "hubert", "sdindex", "dindex", "sdbw",
 ]
 NON_VOTING = {"dindex", "hubert"}
+#: Indices that need the distances of all pairs; the others follow from moments of the clusters.
+PAIR_INDICES = {"cindex", "silhouette", "ptbiserial", "frey", "mcclain", "dunn", "hubert"}
 TILE_ROWS = 1024
 
 
@@ -206,64 +208,33 @@ def pair_pass(leaves: DataFrame, fine: DataFrame, feats: list[str], n_leaves: in
         else:
             mask = np.ones_like(d, dtype=bool)
         ww = wa[:, None] * wb[None, :]
-        recs = []
-        # cells of finest clusters, as unordered pairs
-        lo = np.minimum(ca[:, None], cb[None, :])
-        hi = np.maximum(ca[:, None], cb[None, :])
-        cell = pd.DataFrame(
-            {
-                "lo": lo[mask],
-                "hi": hi[mask],
-                "w": ww[mask],
-                "wd": (ww * d)[mask],
-                "wd2": (ww * d * d)[mask],
-                "d": d[mask],
-            }
+        # pairs of finest clusters, in either order
+        pairs = pd.DataFrame({"ca": np.minimum(ca[:, None], cb[None, :])[mask], "cb": np.maximum(ca[:, None], cb[None, :])[mask]})
+        pairs = pairs.assign(sw=ww[mask], d=d[mask])
+        pairs = pairs.assign(swd=pairs["sw"] * pairs["d"], swd2=pairs["sw"] * pairs["d"] ** 2)
+        cells = pairs.groupby(["ca", "cb"], as_index=False).agg(
+            sw=("sw", "sum"), swd=("swd", "sum"), swd2=("swd2", "sum"), dmin=("d", "min"), dmax=("d", "max")
         )
-        if len(cell):
-            g = cell.groupby(["lo", "hi"]).agg(
-                sw=("w", "sum"), swd=("wd", "sum"), swd2=("wd2", "sum"), dmin=("d", "min"), dmax=("d", "max")
+        # how often each distance occurs
+        distances = pairs[["sw"]].groupby(np.round(pairs["d"].rename("d"), 9)).sum().reset_index()
+
+        def by_leaf(own: pd.DataFrame, other: np.ndarray, weight: np.ndarray, apart: np.ndarray, met: np.ndarray) -> pd.DataFrame:
+            """Distances of each leaf, summed by the finest cluster of the other leaf."""
+            clusters, column = np.unique(other, return_inverse=True)
+            spread = np.zeros((len(other), len(clusters)))
+            spread[np.arange(len(other)), column] = weight
+            total, number = apart @ spread, met @ spread
+            leaf, cluster = np.nonzero(number > 0)
+            names = own[["leaf_rid", "leaf_ts"]].to_numpy()[leaf]
+            return pd.DataFrame(
+                {"i_rid": names[:, 0], "i_ts": names[:, 1], "ca": clusters[cluster], "sw": number[leaf, cluster], "swd": total[leaf, cluster]}
             )
-            for (l_, h_), r in g.iterrows():
-                recs.append((0, None, None, int(l_), int(h_), None, r.sw, r.swd, r.swd2, r.dmin, r.dmax))
-        # per leaf, distances summed by the other leaf's finest cluster (both directions)
-        dm = np.where(mask, d, 0.0)
-        cnt = mask.astype(float)
-        rid_a, ts_a = A["leaf_rid"].to_numpy(), A["leaf_ts"].to_numpy()
-        rid_b, ts_b = Bm["leaf_rid"].to_numpy(), Bm["leaf_ts"].to_numpy()
-        for c in np.unique(cb):
-            sel = cb == c
-            s_ = (dm[:, sel] * wb[sel][None, :]).sum(axis=1)
-            n_ = (cnt[:, sel] * wb[sel][None, :]).sum(axis=1)
-            for i in np.nonzero(n_ > 0)[0]:
-                recs.append((1, int(rid_a[i]), int(ts_a[i]), int(c), None, None, float(n_[i]), float(s_[i]), None, None, None))
-        for c in np.unique(ca):
-            sel = ca == c
-            s_ = (dm[sel, :] * wa[sel][:, None]).sum(axis=0)
-            n_ = (cnt[sel, :] * wa[sel][:, None]).sum(axis=0)
-            for j in np.nonzero(n_ > 0)[0]:
-                recs.append((1, int(rid_b[j]), int(ts_b[j]), int(c), None, None, float(n_[j]), float(s_[j]), None, None, None))
-        # distance distribution
-        dd = pd.DataFrame({"d": np.round(d[mask], 9), "w": ww[mask]})
-        if len(dd):
-            for dv, wv in dd.groupby("d")["w"].sum().items():
-                recs.append((2, None, None, None, None, float(dv), float(wv), None, None, None, None))
-        cols = [f.name for f in PAIR_SCHEMA.fields]
-        out = pd.DataFrame(recs, columns=cols)
-        return out.astype(
-            {
-                "kind": "int32",
-                "i_rid": "Int64",
-                "i_ts": "Int64",
-                "ca": "Int64",
-                "cb": "Int64",
-                "d": "float64",
-                "sw": "float64",
-                "swd": "float64",
-                "swd2": "float64",
-                "dmin": "float64",
-                "dmax": "float64",
-            }
+
+        apart, met = np.where(mask, d, 0.0), mask.astype(float)
+        leaves_found = [by_leaf(A, cb, wb, apart, met), by_leaf(Bm, ca, wa, apart.T, met.T)]
+        out = pd.concat([cells.assign(kind=0), *(f.assign(kind=1) for f in leaves_found), distances.assign(kind=2)])
+        return out.reindex(columns=[f.name for f in PAIR_SCHEMA.fields]).astype(
+            {"kind": "int32", "i_rid": "Int64", "i_ts": "Int64", "ca": "Int64", "cb": "Int64"}
         )
 
     raw = tiled.groupBy("_ta", "_tb").applyInPandas(run, PAIR_SCHEMA)
@@ -306,10 +277,13 @@ def compute_indices(
     labels: DataFrame,
     feats: list[str],
     k_range: tuple[int, int] = (4, 15),
-) -> tuple[DataFrame, DataFrame]:
+    with_pairs: bool = True,
+) -> tuple[DataFrame, DataFrame | None]:
     """All indices over k in ``k_range``; ``labels`` must cover k_min - 1 .. k_max + 1.
 
     Returns (sweep: index_name, k, value) and (vote: index_name, best_k, votes, is_winner).
+    Without ``with_pairs`` the indices that need the distances of all pairs are left out,
+    and there is no vote.
     """
     kmin, kmax = k_range
     ks_all = list(range(kmin - 1, kmax + 2))
@@ -449,6 +423,10 @@ def compute_indices(
 
         vals["sdbw"][k] = _safe(lambda: scat[k] + dens_bw())
 
+    if not with_pairs:
+        rows = [(name if name != "sdindex" else "sd", k, vals[name].get(k)) for name in INDEX_NAMES if name not in PAIR_INDICES for k in ks]
+        return spark.createDataFrame(rows, "index_name string, k int, value double"), None
+
     # pair pass on the finest cut
     kf = kmax + 1
     fine = labels.where(F.col("k") == kf).select("leaf_rid", "leaf_ts", F.col("cluster").cast("long").alias("cf"))

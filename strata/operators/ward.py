@@ -11,37 +11,38 @@ Plan:
    other merge. They are collapsed by one ``groupBy`` into weighted leaves; their
    zero-height merges (sizes 2..g per group, groups in order of their lowest
    identity) are generated arithmetically.
-2. **Spark rounds.** Ward's criterion is reducible, so every pair of mutual
-   nearest neighbours can merge in the same round and the tree equals the
-   greedy one (reciprocal nearest neighbours, Murtagh 1983). Nearest neighbours
-   are found with a grid join, not a cross join: clusters are placed in cells of
-   side ``s`` and a cluster is compared only with clusters in the 3^p block of
-   cells around it. A partner found at height <= s is exact, because anything
-   outside the block is more than ``s`` away and every height is at least the
-   centroid distance. Unresolved clusters wait for a later round, where ``s``
-   grows. Each round is checkpointed.
-3. **Last clusters.** When at most ``driver_cap`` clusters remain (a bounded,
-   model-sized set of centroids: 32,768 x p doubles), the rest of the tree and
-   the cuts are finished in NumPy with the nearest-neighbour chain, in memory
-   linear in the number of clusters.
-4. **Steps.** Merges are ordered by (height, smaller name, larger name) and
-   numbered with a distributed prefix sum.
+2. **Rounds.** Ward's criterion is reducible: two clusters that are each other's
+   nearest can merge at once, whatever happens elsewhere, and the tree equals the
+   greedy one. So space is divided into cells of about ``CELL_CLUSTERS`` clusters, and
+   one task merges what it can in each. It also sees the clusters around the cell that
+   could merge into it below the round's height limit, so it knows which pairs below the
+   limit have no nearer neighbour elsewhere. Pairs across a border wait for the next round,
+   where the cells lie at other angles. Once all clusters fit one cell, its task finishes
+   the tree. Each round is written to the checkpoint folder.
+3. **Steps.** Merges are ordered by (height, smaller name, larger name) and
+   numbered with a distributed prefix sum. Cuts are labelled from them.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.neighbours import SAMPLE_POINTS, Cells
 from strata.operators.ordering import prefix_sum
 from strata.sources.tables import cut_lineage
 
 ROUND_PLACES = 10
+#: Clusters that one task merges at a time.
+CELL_CLUSTERS = 3072
 log = logging.getLogger(__name__)
 
 
@@ -64,71 +65,6 @@ def leaves_of(points: DataFrame, features: list[str], rid: str, ts: str) -> Data
     )
 
 
-def _key_lt(ar, at, br, bt):
-    return (ar < br) | ((ar == br) & (at < bt))
-
-
-def _nearest_pairs(clusters: DataFrame, feats: list[str], s: float) -> DataFrame:
-    """Mutual nearest-neighbour pairs whose heights are certified exact by the grid of side ``s``.
-
-    The 3^p neighbour offsets are numbered o = 0 .. 3^p - 1 (digit j of o in base
-    3, minus one, is the offset along feature j); o and 3^p - 1 - o are opposite
-    offsets, so exploding o from the centre upward visits every unordered pair of
-    neighbouring cells once.
-    """
-    p = len(feats)
-    centre = (3**p - 1) // 2
-    cells = clusters.select("*", *[F.floor(F.col(f) / F.lit(s)).cast("long").alias(f"_g{j}") for j, f in enumerate(feats)])
-    query = cells.select(
-        F.col("rid").alias("a_rid"),
-        F.col("ts").alias("a_ts"),
-        F.col("n").alias("a_n"),
-        *[F.col(f).alias(f"a_{f}") for f in feats],
-        *[F.col(f"_g{j}") for j in range(p)],
-        F.explode(F.sequence(F.lit(centre), F.lit(3**p - 1))).alias("_o"),
-    ).select(
-        "*",
-        *[(F.col(f"_g{j}") + F.pmod(F.floor(F.col("_o") / F.lit(3**j)), F.lit(3)) - 1).alias(f"_t{j}") for j in range(p)],
-        (F.col("_o") == F.lit(centre)).alias("same"),
-    )
-    data = cells.select(
-        F.col("rid").alias("b_rid"),
-        F.col("ts").alias("b_ts"),
-        F.col("n").alias("b_n"),
-        *[F.col(f).alias(f"b_{f}") for f in feats],
-        *[F.col(f"_g{j}").alias(f"_t{j}") for j in range(p)],
-    )
-    pairs = query.drop(*[f"_g{j}" for j in range(p)]).join(data, [f"_t{j}" for j in range(p)]).where(
-        ~F.col("same") | _key_lt(F.col("a_rid"), F.col("a_ts"), F.col("b_rid"), F.col("b_ts"))
-    )
-    sq = F.lit(0.0)
-    for f in feats:
-        sq = sq + (F.col(f"a_{f}") - F.col(f"b_{f}")) ** 2
-    factor = F.lit(2.0) * F.col("a_n") * F.col("b_n") / (F.col("a_n") + F.col("b_n"))
-    h = F.sqrt(factor * sq)
-    cand = pairs.select("a_rid", "a_ts", "b_rid", "b_ts", h.alias("h"))
-    both = cand.unionByName(
-        cand.select(
-            F.col("b_rid").alias("a_rid"), F.col("b_ts").alias("a_ts"), F.col("a_rid").alias("b_rid"), F.col("a_ts").alias("b_ts"), "h"
-        )
-    )
-    best = both.groupBy("a_rid", "a_ts").agg(
-        F.min(F.struct(F.round("h", ROUND_PLACES).alias("hr"), F.col("b_rid"), F.col("b_ts"), F.col("h"))).alias("m")
-    ).select("a_rid", "a_ts", F.col("m.b_rid").alias("b_rid"), F.col("m.b_ts").alias("b_ts"), F.col("m.h").alias("h"))
-    resolved = best.where(F.col("h") <= F.lit(s))
-    other = resolved.select(
-        F.col("a_rid").alias("o_rid"), F.col("a_ts").alias("o_ts"), F.col("b_rid").alias("o_b_rid"), F.col("b_ts").alias("o_b_ts")
-    )
-    mutual = resolved.join(
-        other,
-        (F.col("b_rid") == F.col("o_rid"))
-        & (F.col("b_ts") == F.col("o_ts"))
-        & (F.col("o_b_rid") == F.col("a_rid"))
-        & (F.col("o_b_ts") == F.col("a_ts")),
-    ).where(_key_lt(F.col("a_rid"), F.col("a_ts"), F.col("b_rid"), F.col("b_ts")))
-    return mutual.select("a_rid", "a_ts", "b_rid", "b_ts", "h")
-
-
 def _initial_side(clusters: DataFrame, feats: list[str], m: int) -> float:
     row = clusters.agg(*[F.min(f).alias(f"lo{i}") for i, f in enumerate(feats)], *[F.max(f).alias(f"hi{i}") for i, f in enumerate(feats)]).collect()[0]
     spans = [max(1e-9, (row[f"hi{i}"] or 0) - (row[f"lo{i}"] or 0)) for i in range(len(feats))]
@@ -136,102 +72,152 @@ def _initial_side(clusters: DataFrame, feats: list[str], m: int) -> float:
     return max(1e-9, (vol / max(1, m)) ** (1.0 / len(feats)))
 
 
-def _greedy_finish(
-    keys: list[tuple[int, int]], n: np.ndarray, z: np.ndarray, ks: list[int]
-) -> tuple[list[tuple], dict[int, dict[tuple[int, int], int]]]:
-    """Exact Ward on a bounded set of clusters with the nearest-neighbour chain.
+def merge_surely(
+    keys: list[tuple[int, int]], size: np.ndarray, centre: np.ndarray, foreign: np.ndarray, limit: Callable[[float], float]
+) -> tuple[np.ndarray, list[tuple[int, int, float, int]]]:
+    """Merge clusters as long as their nearest neighbour is certain; returns (left, merges).
 
-    Pairs are ordered strictly by (height rounded to ROUND_PLACES, lower name,
-    higher name), so every cluster has one nearest neighbour and the chain finds
-    exactly the greedy merges (Ward is reducible). Memory is linear in the
-    number of clusters. The merges are then ordered by that pair order and
-    replayed to label the cuts ``ks`` (clusters numbered by their lowest
-    identity). Returns merges (height, size, keeper, absorbed) and labels per k.
+    Clusters marked ``foreign`` are seen but not merged. Up to the height that ``limit`` gives
+    for its size, nothing beyond these clusters is near to one that is not foreign. Pairs are ordered strictly by (height rounded to
+    ``ROUND_PLACES``, lower name, higher name), so every cluster has one nearest
+    neighbour, and a chain of these leads to a pair that merges or to a cluster that has
+    to wait. What leads to a waiting cluster waits too. ``left`` marks the clusters that
+    remain, ``size`` and ``centre`` are updated in place, and merges are (kept, gone, height, size).
     """
-    m = len(keys)
-    if m == 0:
-        return [], {}
-    order = sorted(range(m), key=lambda i: keys[i])
-    rank = np.empty(m, dtype=np.int64)
-    rank[order] = np.arange(m)
-    alive = np.ones(m, dtype=bool)
-    n = n.astype(float).copy()
-    c = z.astype(float).copy()
-    raw = []
-    chain: list[int] = []
-    n_alive = m
-
-    def nearest(a: int) -> tuple[int, float]:
-        # squared heights; merged-away clusters sit at infinity, so no mask is needed
-        dd = c - c[a]
-        h2 = (2.0 * n[a] * n / (n[a] + n)) * np.einsum("ij,ij->i", dd, dd)
-        h2[a] = np.inf
-        hmin = math.sqrt(float(h2.min()))
-        near = np.nonzero(h2 <= (hmin + 2.0 * 10.0**-ROUND_PLACES) ** 2)[0]
-        hr = np.round(np.sqrt(h2[near]), ROUND_PLACES)
-        cand = near[hr == hr.min()]
-        b = int(cand[np.argmin(rank[cand])])
-        return b, float(math.sqrt(h2[b]))
-
-    orig = np.arange(m)  # position in the working arrays -> input cluster
-    while n_alive > 1:
-        if n_alive * 2 < len(c) and n_alive > 64:
-            # compact the working arrays so each query scans live clusters only
-            pos = np.cumsum(alive) - 1
-            chain = [int(pos[x]) for x in chain]
-            c, n, rank, orig = c[alive], n[alive], rank[alive], orig[alive]
-            alive = np.ones(len(c), dtype=bool)
+    rank = np.empty(len(keys), np.int64)
+    rank[sorted(range(len(keys)), key=keys.__getitem__)] = np.arange(len(keys))
+    left, waits = np.ones(len(keys), bool), foreign.copy()
+    merges: list[tuple[int, int, float, int]] = []
+
+    lengths = np.einsum("ij,ij->i", centre, centre)
+    slack = 1e-12 * max(1.0, float(lengths.max(initial=0)))
+
+    def nearest(one: int) -> tuple[int, float]:
+        # A fast form of the squared heights, off by less than the slack, picks those to compare exactly.
+        # Merged clusters have infinite length.
+        weights = size / (size + size[one])
+        rough = weights * (lengths - 2 * (centre @ centre[one]) + lengths[one])
+        rough[one] = np.inf
+        lowest = max(0.0, rough.min()) + slack
+        near = np.flatnonzero(rough <= (math.sqrt(lowest) + 2.0 * 10.0**-ROUND_PLACES) ** 2 + slack)
+        apart = centre[near] - centre[one]
+        heights = np.sqrt(2.0 * size[one] * weights[near] * np.einsum("ij,ij->i", apart, apart))
+        rounded = np.round(heights, ROUND_PLACES)
+        first = np.where(rounded == rounded.min(), rank[near], len(keys)).argmin()
+        return int(near[first]), float(heights[first])
+
+    starts, chain = list(range(len(keys))), []
+    while len(merges) < len(keys) - 1 and (chain or starts):
         if not chain:
-            chain.append(int(np.argmax(alive)))
-        a = chain[-1]
-        b, h = nearest(a)
-        if len(chain) >= 2 and b == chain[-2]:
-            chain.pop()
-            chain.pop()
-            keep, gone = (a, b) if rank[a] < rank[b] else (b, a)
-            na, nb = n[keep], n[gone]
-            c[keep] = (na * c[keep] + nb * c[gone]) / (na + nb)
-            n[keep] = na + nb
-            alive[gone] = False
-            c[gone] = np.inf
-            n_alive -= 1
-            lo, hi = int(rank[keep]), int(rank[gone])
-            raw.append((round(h, ROUND_PLACES), lo, hi, h, int(n[keep]), int(orig[keep]), int(orig[gone])))
+            start = starts.pop()
+            if left[start] and not waits[start]:
+                chain.append(start)
+            continue
+        one = chain[-1]
+        other, height = nearest(one)
+        if waits[other] or height + 10.0 ** (1 - ROUND_PLACES) >= limit(size[one]):
+            waits[chain] = True
+            chain = []
+        elif len(chain) > 1 and other == chain[-2]:
+            del chain[-2:]
+            kept, gone = (one, other) if rank[one] < rank[other] else (other, one)
+            total = size[kept] + size[gone]
+            centre[kept] = (size[kept] * centre[kept] + size[gone] * centre[gone]) / total
+            size[kept], lengths[kept] = total, centre[kept] @ centre[kept]
+            lengths[gone], left[gone] = np.inf, False
+            merges.append((kept, gone, height, int(total)))
+            starts.append(kept)
         else:
-            chain.append(b)
-    rank = np.empty(m, dtype=np.int64)
-    rank[order] = np.arange(m)
-    raw.sort()
-    merges = [(h, size, keys[a], keys[b]) for _, _, _, h, size, a, b in raw]
-    parent = list(range(m))
-
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    labels: dict[int, dict[tuple[int, int], int]] = {}
-    want = set(ks)
-
-    def record(kk: int) -> None:
-        roots = [find(i) for i in range(m)]
-        reps = sorted(set(roots), key=lambda r: rank[r])
-        num = {r: j + 1 for j, r in enumerate(reps)}
-        labels[kk] = {keys[i]: num[roots[i]] for i in range(m)}
-
-    count = m
-    if count in want:
-        record(count)
-    for _, _, _, _, _, a, b in raw:
-        ra, rb = find(a), find(b)
-        if rank[rb] < rank[ra]:
-            ra, rb = rb, ra
-        parent[rb] = ra
-        count -= 1
-        if count in want:
-            record(count)
-    return merges, labels
+            chain.append(other)
+    return left, merges
+
+
+def _merge_round(clusters: DataFrame, feats: list[str], depth: int, share: float, height: float, weight: float, turn: int) -> DataFrame:
+    """One round: the clusters that remain, and the merges, which have ``gone_rid``.
+
+    Cells are laid through a sample (``share``) of the centres, seen from an angle that differs
+    each round. A cell sees the clusters around it that would merge with a cluster of size
+    ``weight`` at its border below ``height``. A lighter one can merge with unseen clusters at
+    lower heights, but not below ``height`` times the root of its part of ``weight``.
+    """
+    angle = np.linalg.qr(np.random.default_rng(turn).normal(size=(len(feats), len(feats))))[0]
+    sample = np.zeros((0, len(feats)))
+    if depth:
+        rows = clusters.select(*feats).sample(share, seed=turn).limit(2 * SAMPLE_POINTS).collect()
+        sample = np.array([list(row) for row in rows], float).reshape(-1, len(feats)) @ angle
+    cells = Cells(sample, depth)
+    low, high = cells.regions()
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 256):
+                batch = whole.slice(at, 256)
+                centre = np.stack([batch.column(f).to_numpy() for f in feats], axis=1) @ angle
+                size, home = batch.column("n").to_numpy(), cells.of(centre)
+                apart = np.zeros((len(batch), len(low)))
+                for axis in range(low.shape[1]):
+                    seen = centre[:, axis, None]
+                    apart += np.square(np.maximum(0, np.maximum(low[None, :, axis] - seen, seen - high[None, :, axis])))
+                sees = np.sqrt(2 * size * weight / (size + weight))[:, None] * np.sqrt(apart) < height
+                sees[np.arange(len(batch)), home] = True
+                row, cell = np.nonzero(sees)
+                columns = [*batch.take(pa.array(row)).columns, pa.array(cell.astype(np.int32)), pa.array(cell != home[row])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "cell", "foreign"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        rid, ts = table["rid"].to_numpy(), table["ts"].to_numpy()
+        size = table["n"].to_numpy().astype(float)
+        centre = np.stack([table[f].to_numpy() for f in feats], axis=1).astype(float)
+        foreign = table["foreign"].to_numpy()
+        keys = list(zip(rid.tolist(), ts.tolist(), strict=True))
+        left, merges = merge_surely(keys, size, centre, foreign, lambda n: height * min(1.0, math.sqrt(n / weight)))
+        left &= ~foreign
+        kept, gone, heights, total = np.array(merges, float).reshape(-1, 4).T
+        kept, gone = kept.astype(np.int64), gone.astype(np.int64)
+        rows = np.concatenate([np.flatnonzero(left), kept])
+        unmerged = np.arange(len(rows)) < left.sum()
+        columns = {"rid": rid[rows], "ts": ts[rows], "n": np.concatenate([size[left], total])}
+        columns |= {f: centre[rows, i] for i, f in enumerate(feats)}
+        for name, values in (("gone_rid", rid[gone]), ("gone_ts", ts[gone]), ("height", heights)):
+            columns[name] = pa.array(np.concatenate([np.zeros(left.sum(), values.dtype), values]), mask=unmerged)
+        return pa.table(columns)
+
+    schema = ", ".join(["rid long", "ts long", "n double", *(f"`{f}` double" for f in feats)])
+    settled = clusters.mapInArrow(settle, f"{schema}, cell int, foreign boolean")
+    return settled.groupBy("cell").applyInArrow(merge, f"{schema}, gone_rid long, gone_ts long, height double")
+
+
+def merge_all(clusters: DataFrame, feats: list[str], cell_clusters: int = CELL_CLUSTERS) -> DataFrame:
+    """(a_rid, a_ts, b_rid, b_ts, h, size) of every merge of ``clusters`` (rid, ts, n, features): b joins a.
+
+    A round's height limit follows from the density of the clusters and their usual size.
+    It is raised while few of them merge.
+    """
+    merges = []
+    turn, before, stretch = 0, math.inf, 1.2
+    spans = [(F.max(f) - F.min(f)).alias(f) for f in feats]
+    while True:
+        count, weight, *extent = clusters.agg(F.count("*"), F.percentile_approx("n", 0.25), *spans).first()
+        if count <= 1:
+            break
+        stretch = stretch * 1.5 if count > 0.85 * before else stretch
+        depth = max(0, math.ceil(math.log2(count / cell_clusters)))
+        apart = math.exp(sum(math.log(max(1e-9, x)) for x in extent) / len(feats)) / count ** (1 / len(feats))
+        height = stretch * math.sqrt(weight) * apart if depth else math.inf
+        state = cut_lineage(_merge_round(clusters, feats, depth, min(1.0, SAMPLE_POINTS / count), height, weight, turn))
+        merges.append(state.where(F.col("gone_rid").isNotNull()))
+        clusters = state.where(F.col("gone_rid").isNull()).select("rid", "ts", "n", *feats)
+        log.info("ward round %d: %d clusters in %d cells, height %.3g", turn, count, 1 << depth, height)
+        before, turn = count, turn + 1
+    found = [
+        m.select(
+            F.col("rid").alias("a_rid"), F.col("ts").alias("a_ts"), F.col("gone_rid").alias("b_rid"), F.col("gone_ts").alias("b_ts"),
+            F.col("height").alias("h"), F.col("n").cast("long").alias("size"),
+        )
+        for m in merges
+    ]
+    none = clusters.sparkSession.createDataFrame([], "a_rid long, a_ts long, b_rid long, b_ts long, h double, size long")
+    return reduce(DataFrame.unionByName, found, none)
 
 
 def labels_from_merges(merges: DataFrame, leaves: DataFrame, ks: tuple[int, ...]) -> DataFrame:
@@ -242,6 +228,8 @@ def labels_from_merges(merges: DataFrame, leaves: DataFrame, ks: tuple[int, ...]
     above it are united on the driver. Clusters are numbered by their lowest member.
     """
     spark = merges.sparkSession
+    if not ks:
+        return spark.createDataFrame([], "leaf_rid long, leaf_ts long, k int, cluster int")
     kept = merges.count() - (max(ks) - 1)
     up = leaves.select("leaf_rid", "leaf_ts").join(
         merges.where(F.col("_idx") < kept).select(F.col("b_rid").alias("leaf_rid"), F.col("b_ts").alias("leaf_ts"), "a_rid", "a_ts"),
@@ -275,27 +263,23 @@ def ward_tree(
     rid: str = "respondent_id",
     ts: str = "ts",
     ks: tuple[int, ...] = (4, 5, 6),
-    driver_cap: int = 32768,
-    max_rounds: int = 500,
+    cell_clusters: int = CELL_CLUSTERS,
 ) -> WardResult:
     """Exact Ward tree of ``points`` (one row per input row, copies included).
 
     ``rid``/``ts`` are the two long columns of the row identity (ordering ties);
     ``ks`` are the cuts to label. Returns merges numbered by step and leaf labels.
     """
-    if driver_cap < max(ks):
-        raise ValueError("driver_cap must be at least the largest cut")
     feats = list(features)
     leaves = cut_lineage(leaves_of(points, feats, rid, ts))
-    return ward_from_leaves(leaves, feats, ks, driver_cap, max_rounds, zero_merges=True)
+    return ward_from_leaves(leaves, feats, ks, cell_clusters)
 
 
 def ward_from_leaves(
     leaves: DataFrame,
     feats: list[str],
     ks: tuple[int, ...] = (4, 5, 6),
-    driver_cap: int = 32768,
-    max_rounds: int = 500,
+    cell_clusters: int = CELL_CLUSTERS,
     zero_merges: bool = True,
 ) -> WardResult:
     """Ward tree over weighted leaves (leaf_rid, leaf_ts, w, features).
@@ -304,7 +288,6 @@ def ward_from_leaves(
     height-0 merges come first; without, a leaf is a pre-merged group and the
     tree starts at the leaves.
     """
-    spark: SparkSession = leaves.sparkSession
     n_rows = int(leaves.agg(F.sum("w")).collect()[0][0] or 0)
     if n_rows == 0:
         raise ValueError("no input rows")
@@ -329,77 +312,9 @@ def ward_from_leaves(
     clusters = leaves.select(
         F.col("leaf_rid").alias("rid"), F.col("leaf_ts").alias("ts"), F.col("w").cast("double").alias("n"), *feats
     )
-    owner = leaves.select("leaf_rid", "leaf_ts", F.col("leaf_rid").alias("rid"), F.col("leaf_ts").alias("ts"))
-    m = clusters.count()
-    spark_merges = []
-    s = _initial_side(clusters, feats, m)
-    rounds = 0
-    while m > driver_cap and rounds < max_rounds:
-        rounds += 1
-        pairs = cut_lineage(_nearest_pairs(clusters, feats, s))
-        n_pairs = pairs.count()
-        if n_pairs == 0:
-            s *= 2.0
-            continue
-        if m - n_pairs < max(ks):
-            # merging this round would pass a requested cut: finish on the driver
-            break
-        if n_pairs < 0.05 * m:
-            s *= 1.5
-        a = clusters.alias("a")
-        absorbed = pairs.select(
-            F.col("b_rid").alias("x_rid"), F.col("b_ts").alias("x_ts"), F.col("a_rid").alias("k_rid"), F.col("a_ts").alias("k_ts")
-        )
-        cl_b = clusters.select(F.col("rid").alias("b_rid"), F.col("ts").alias("b_ts"), F.col("n").alias("bn"), *[F.col(f).alias(f"b_{f}") for f in feats])
-        rec = cut_lineage(
-            pairs.join(a, (F.col("a_rid") == F.col("a.rid")) & (F.col("a_ts") == F.col("a.ts")))
-            .join(cl_b, ["b_rid", "b_ts"])
-            .select(
-                "a_rid",
-                "a_ts",
-                "b_rid",
-                "b_ts",
-                "h",
-                (F.col("a.n") + F.col("bn")).cast("long").alias("size"),
-                *[((F.col("a.n") * F.col(f"a.{f}") + F.col("bn") * F.col(f"b_{f}")) / (F.col("a.n") + F.col("bn"))).alias(f) for f in feats],
-            )
-        )
-        spark_merges.append(rec.select("a_rid", "a_ts", "b_rid", "b_ts", "h", "size"))
-        merged = rec.select(F.col("a_rid").alias("rid"), F.col("a_ts").alias("ts"), F.col("size").cast("double").alias("n"), *feats)
-        involved = pairs.select(F.col("a_rid").alias("rid"), F.col("a_ts").alias("ts")).unionByName(
-            pairs.select(F.col("b_rid").alias("rid"), F.col("b_ts").alias("ts"))
-        )
-        untouched = clusters.join(involved, ["rid", "ts"], "left_anti")
-        clusters = cut_lineage(untouched.unionByName(merged))
-        owner = cut_lineage(
-            owner.join(absorbed, (F.col("rid") == F.col("x_rid")) & (F.col("ts") == F.col("x_ts")), "left").select(
-                "leaf_rid", "leaf_ts", F.coalesce("k_rid", "rid").alias("rid"), F.coalesce("k_ts", "ts").alias("ts")
-            )
-        )
-        m = clusters.count()
-        log.info("ward round %d: side %.4g, %d merges, %d clusters left", rounds, s, n_pairs, m)
-
-    # finish the bounded remainder on the driver
-    rows = clusters.collect()
-    keys = [(int(r["rid"]), int(r["ts"])) for r in rows]
-    n_arr = np.array([float(r["n"]) for r in rows])
-    z_arr = np.array([[float(r[f]) for f in feats] for r in rows]) if rows else np.zeros((0, len(feats)))
-    driver_merges, labels = _greedy_finish(keys, n_arr, z_arr, list(ks))
-
-    merge_schema = "a_rid long, a_ts long, b_rid long, b_ts long, h double, size long"
-    nonzero = spark.createDataFrame(
-        [(k[0], k[1], b[0], b[1], float(h), int(sz)) for h, sz, k, b in driver_merges], merge_schema
-    )
-    for pr in spark_merges:
-        nonzero = nonzero.unionByName(pr)
-    label_rows = [(k[0], k[1], int(kk), int(lab)) for kk, mp in labels.items() for k, lab in mp.items()]
-    handoff_labels = spark.createDataFrame(label_rows, "rid long, ts long, k int, cluster int")
-    leaf_labels = owner.join(handoff_labels, ["rid", "ts"]).select("leaf_rid", "leaf_ts", "k", "cluster")
-    nonzero = nonzero.withColumn("_hr", F.round("h", ROUND_PLACES))
-    numbered = prefix_sum(nonzero, ["_hr", "a_rid", "a_ts", "b_rid", "b_ts"], None, "_idx")
-    if spark_merges:
-        numbered = cut_lineage(numbered)
-        leaf_labels = labels_from_merges(numbered, leaves, ks)
+    merged = merge_all(clusters, feats, cell_clusters).withColumn("_hr", F.round("h", ROUND_PLACES))
+    numbered = cut_lineage(prefix_sum(merged, ["_hr", "a_rid", "a_ts", "b_rid", "b_ts"], None, "_idx"))
+    leaf_labels = labels_from_merges(numbered, leaves, tuple(k for k in ks if k <= n_leaves))
     merges = numbered.select(
         (F.col("_idx") + F.lit(n_zero) + 1).alias("step"),
         F.col("h").alias("height"),

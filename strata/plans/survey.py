@@ -24,7 +24,7 @@ from strata.functions.expressions import threshold_bucket
 from strata.operators import profile
 from strata.operators.crosstab import counts_with_zeros, observed_levels, with_row_percent, with_totals
 from strata.operators.kmeans import kmeans_multistart, nearest_label
-from strata.operators.validity import compute_indices, tile_pairs
+from strata.operators.validity import PAIR_INDICES, compute_indices, tile_pairs
 from strata.operators.ward import WardResult, ward_tree
 from strata.sources import feeds
 from strata.sources.feeds import RATING_COLUMNS
@@ -455,12 +455,15 @@ def hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 _SWEEPS: dict[tuple, tuple] = {}
 
 
-def _sweep(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir, feeds.table_version(spark, data_dir, "survey_responses"))
-    if key in _SWEEPS:
-        return _SWEEPS[key]
+def _sweep(spark: SparkSession, data_dir: str, with_pairs: bool = True):
+    """Validity indices of the cuts; a finished sweep with all pairs serves every request."""
+    files = (spark.sparkContext.applicationId, data_dir, feeds.table_version(spark, data_dir, "survey_responses"))
+    key = (*files, with_pairs)
+    for known in (key, (*files, True)):
+        if known in _SWEEPS:
+            return _SWEEPS[known]
     seg = segmentation(spark, data_dir, SWEEP_FEATURES, ks=tuple(range(3, 17)))
-    out = compute_indices(spark, seg.tree.leaves, seg.tree.labels, seg.features, (4, 15))
+    out = compute_indices(spark, seg.tree.leaves, seg.tree.labels, seg.features, (4, 15), with_pairs)
     _SWEEPS[key] = out
     return out
 
@@ -477,7 +480,8 @@ def cluster_count_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_values(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One validity index over k = 4..15: (k, value)."""
-    return cluster_count_sweep(spark, data_dir).where(F.col("index_name") == name).select("k", "value")
+    sweep, _ = _sweep(spark, data_dir, with_pairs=name in PAIR_INDICES)
+    return sweep.where(F.col("index_name") == name).select("k", "value")
 
 
 # ---------------------------------------------------------------- whole job
@@ -666,7 +670,7 @@ def ward_tree_approx(spark: SparkSession, data_dir: str, micro: int = 2048) -> D
     leaves, within = micro_clusters(pts, usable, "respondent_id", "ts", micro)
     leaves = leaves.persist()
     n_micro = leaves.count()
-    tree = ward_from_leaves(leaves, usable, ks=(4, 5, 6), driver_cap=max(micro, 16), zero_merges=False)
+    tree = ward_from_leaves(leaves, usable, ks=(4, 5, 6), zero_merges=False)
     return tree.merges.select(
         "step",
         "height",

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from strata.operators.validity import compute_indices
+from strata.operators.validity import PAIR_INDICES, compute_indices
 from strata.operators.ward import ward_tree
 
 
@@ -95,7 +95,7 @@ def _direct(x, labels, ks):
 def test_indices_match_direct_definitions(spark, cap):
     df, x, feats = _build(spark)
     ks = tuple(range(3, 17))
-    res = ward_tree(df, feats, rid="rid", ts="ts", ks=ks, driver_cap=max(cap, 16))
+    res = ward_tree(df, feats, rid="rid", ts="ts", ks=ks, cell_clusters=max(cap, 16))
     labels = _labels_by_row(res, x, feats, ks)
     sweep, vote = compute_indices(spark, res.leaves, res.labels, feats, (4, 15))
     got = {(r.index_name, r.k): r.value for r in sweep.collect()}
@@ -103,6 +103,9 @@ def test_indices_match_direct_definitions(spark, cap):
     for key, v in want.items():
         assert got[key] == pytest.approx(v, rel=1e-6, abs=1e-9), key
     assert len(got) == 26 * 12
+    alone, no_vote = compute_indices(spark, res.leaves, res.labels, feats, (4, 15), with_pairs=False)
+    assert {(r.index_name, r.k): r.value for r in alone.collect()} == {key: v for key, v in got.items() if key[0] not in PAIR_INDICES}
+    assert no_vote is None
     votes = vote.collect()
     assert {r.index_name for r in votes} == {n for n, _ in got} - {"dindex", "hubert"}
     assert sum(1 for r in votes if r.is_winner) >= 1

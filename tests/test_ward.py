@@ -35,8 +35,8 @@ def _greedy(x: np.ndarray, key: list[int], ks):
     return out, labels
 
 
-@pytest.mark.parametrize("driver_cap", [4096, 16])
-def test_ward_matches_greedy(spark, driver_cap):
+@pytest.mark.parametrize("cell_clusters", [4096, 16])
+def test_ward_matches_greedy(spark, cell_clusters):
     rng = np.random.default_rng(7)
     n = 220
     # a coarse lattice, so that repeated points and exact height ties are common
@@ -44,7 +44,7 @@ def test_ward_matches_greedy(spark, driver_cap):
     rid = [int(v) for v in rng.permutation(n) + 100]
     df = spark.createDataFrame([(rid[i], 0, *map(float, x[i])) for i in range(n)], "rid long, ts long, f0 double, f1 double, f2 double")
     ks = (2, 3, 4, 5, 6)
-    res = ward_tree(df, ["f0", "f1", "f2"], rid="rid", ts="ts", ks=ks, driver_cap=driver_cap)
+    res = ward_tree(df, ["f0", "f1", "f2"], rid="rid", ts="ts", ks=ks, cell_clusters=cell_clusters)
     got = sorted((r.step, round(r.height, 9), r.size) for r in res.merges.collect())
     merges, labels = _greedy(x, rid, ks)
     assert got == [(i + 1, h, s) for i, (h, s) in enumerate(merges)]
@@ -78,12 +78,12 @@ def test_ward_laws_on_survey(spark, data_root, scale):
     assert {r.k for r in cuts} == {4, 5, 6}
 
 
-@pytest.mark.parametrize("driver_cap", [4096, 16])
-def test_far_points_stay_apart_however_the_work_is_divided(spark, driver_cap):
+@pytest.mark.parametrize("cell_clusters", [4096, 16])
+def test_far_points_stay_apart_however_the_work_is_divided(spark, cell_clusters):
     rng = np.random.default_rng(3)
     x = np.vstack([rng.normal(0, 0.01, size=(60, 2)), [[100.0, 0.0], [101.0, 0.0]]])
     df = spark.createDataFrame([(i, 0, *map(float, v)) for i, v in enumerate(x)], "rid long, ts long, f0 double, f1 double")
-    res = ward_tree(df, ["f0", "f1"], rid="rid", ts="ts", ks=(2, 3), driver_cap=driver_cap)
+    res = ward_tree(df, ["f0", "f1"], rid="rid", ts="ts", ks=(2, 3), cell_clusters=cell_clusters)
     sizes = {}
     for r in res.labels.collect():
         sizes.setdefault(r.k, {}).setdefault(r.cluster, []).append(r.leaf_rid)
