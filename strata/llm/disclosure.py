@@ -34,6 +34,8 @@ CONTEXT = 60
 MIN_CONTEXTS = 3
 #: ... and if this share of the documents that use the term name that value.
 MIN_SHARE = 0.8
+#: Terms in more than this share of the texts with values are counted before they are paired with values.
+COMMON_SHARE = 0.001
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -138,9 +140,16 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     named = texts.select("text_id", "copies", F.inline("values")).groupBy("text_id", "copies", "value").agg(F.min("context").alias("context"))
     frequent = named.groupBy("value").agg(F.sum("copies").alias("n_value"), F.countDistinct("context").alias("contexts"))
     named = named.join(frequent.where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"), "value")
+    # A term in more texts than n_value / MIN_SHARE cannot pass below. Common terms make up most
+    # pairs, and there are few: at most the mean number of terms of a text / COMMON_SHARE.
+    n_texts = texts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    uses = texts.select("copies", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("copies").alias("n_seen"))
+    common = F.broadcast(cut_lineage(uses.where(F.col("n_seen") > COMMON_SHARE * n_texts)))
     pairs = (
         named.join(texts.select("text_id", "terms"), "text_id")
         .select("value", "n_value", "copies", "context", F.explode("terms").alias("term"))
+        .join(common, "term", "left")
+        .where(F.coalesce("n_seen", F.lit(0)) * MIN_SHARE <= F.col("n_value"))
         .groupBy("term", "value", "n_value")
         .agg(F.sum("copies").alias("n_both"), F.countDistinct("context").alias("contexts"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
@@ -162,25 +171,27 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, term_spans) for documents that use disclosing terms."""
-    used = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms.select("term"), "term")
-    pattern = used.groupBy("doc_id").agg(
+    """(id, text_id, term_spans) for texts that use disclosing terms, once for rows that repeat id and text."""
+    rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_id"), "text")
+    used = rows.select("id", "text_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms.select("term"), "term")
+    pattern = used.groupBy(F.col("id").alias("_id"), F.col("text_id").alias("_text")).agg(
         F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(r")(?!\p{L})")).alias("pattern")
     )
-    return docs.select("doc_id", "text").join(pattern, "doc_id").select(
-        "doc_id", match_spans(F.col("text"), F.col("pattern"), "term").alias("term_spans")
-    )
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text"))
+    spans = match_spans(F.col("text"), F.col("pattern"), "term").alias("term_spans")
+    return rows.join(pattern, same).select("id", "text_id", spans).dropDuplicates(["id", "text_id"])
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): all that is to be hidden in each document.
 
     Spans are ordered by kind (email, ip, card, phone, term), then by position, and
-    kinds may overlap. A null or empty text has none. ``doc_id`` must be unique.
+    kinds may overlap. A null or empty text has none. Every row of ``docs`` gives one row, also
+    if its ``doc_id`` is null or repeated.
     """
     docs = docs.select("doc_id", "text")
     spans = cut_lineage(docs.select("doc_id", "text", protected_spans(F.col("text")).alias("spans")).select(
-        "doc_id", "spans", F.when(F.size("spans") > 0, F.col("text")).alias("text")
+        "doc_id", "spans", F.when(F.size("spans") > 0, F.col("text")).alias("text"), F.xxhash64("text").alias("text_id")
     ))
     found = cut_lineage(
         spans.where("text IS NOT NULL")
@@ -193,10 +204,11 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
         )
     )
     terms = cut_lineage(disclosing_terms(docs, found))
-    spans = spans.select("doc_id", "spans")
     if terms.isEmpty():
-        return spans
-    return spans.join(_term_spans(docs, terms), "doc_id", "left").select(
+        return spans.select("doc_id", "spans")
+    extra = _term_spans(docs, terms).withColumnRenamed("text_id", "_text")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.col("_text"))
+    return spans.join(extra, same, "left").select(
         "doc_id", F.concat("spans", F.coalesce("term_spans", F.expr(f"cast(array() as {SPANS})"))).alias("spans")
     )
 

@@ -156,7 +156,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A word goes if a run of ``WINDOW_WORDS`` words that covers it also starts in a
     document with a smaller ``doc_id``, so the first document keeps each passage.
     Windows are judged on the input and never cross documents. A null or empty text
-    has no words. ``doc_id`` must be a unique number; other columns are ignored.
+    has no words. ``doc_id`` must be unique where it is not null. A row without one keeps its
+    whole text and takes nothing from others. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     return drop_windows(docs, repeated_windows(docs, RULE).where("value < doc_id"), RULE)

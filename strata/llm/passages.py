@@ -160,10 +160,10 @@ def _search_shards(passages: DataFrame, rule: Repeats) -> DataFrame:
 def repeated_windows(docs: DataFrame, rule: Repeats) -> DataFrame:
     """(doc_id, value, first, end): runs of windows that the search found, at every place of their passages."""
     places = cut_lineage(_passages(docs, rule))
-    distinct = places.groupBy("anchor", "content").agg(
-        F.count("*").alias("places"), F.min("doc_id").alias("doc"), F.min(F.struct("doc_id", "first", "length")).alias("at")
-    )
-    distinct = distinct.withColumn("met", F.sum("places").over(Window.partitionBy("anchor"))).where("met > 1")
+    # A passage is read where it has an id to be found by. Those in rows without one count as places all the same.
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "first", "length"))
+    distinct = places.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min("doc_id").alias("doc"), F.min(named).alias("at"))
+    distinct = distinct.withColumn("met", F.sum("places").over(Window.partitionBy("anchor"))).where("met > 1 AND at IS NOT NULL")
     wanted = distinct.groupBy("at.doc_id").agg(
         F.collect_list(F.struct("anchor", "content", "doc", "places", "at.first", "at.length")).alias("wanted")
     )

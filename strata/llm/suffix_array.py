@@ -114,8 +114,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of ``MIN_BYTES`` bytes that covers it also starts anywhere
     else, in the same document or another; every copy goes. Strings are judged on the
-    input and never cross documents. A null or empty text has no bytes. ``doc_id``
-    must be unique; other columns are ignored.
+    input and never cross documents. A null or empty text has no bytes. ``doc_id`` must be
+    unique where it is not null. A row without one keeps its whole text, but counts as a
+    place of its strings. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     return drop_windows(docs, repeated_windows(docs, RULE), RULE)
