@@ -12,7 +12,7 @@ import base64
 import os
 import sys
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,9 +56,8 @@ def merge_of(token: bytes, rank: int, ranks: dict[bytes, int]) -> tuple[bytes, b
     return parts[0], parts[1]
 
 
-@lru_cache(maxsize=2)
-def load_codec(path: str) -> tuple[object, object, list[bytes]]:
-    """(tokenizer, tokenizer of plain words, token bytes by id) of a rank file; built once per worker.
+def load_tokenizers(path: str) -> tuple[object, object]:
+    """(tokenizer, tokenizer of plain words) of a rank file.
 
     The second tokenizer takes words of letters only, for which the split pattern
     comes down to a cut at each space; it takes half the time.
@@ -88,11 +87,7 @@ def load_codec(path: str) -> tuple[object, object, list[bytes]]:
             pre_tokenizers.Split(shown[0x20], "merged_with_next"),
         ]
     )
-    table = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return tokenizer, plain, table
-
+    return tokenizer, plain
 
 
 #: White space other than the space itself.
@@ -128,15 +123,32 @@ class Codec:
     """Encodes texts piece by piece, keeping the codes of pieces seen, and decodes ids."""
 
     #: Pieces kept at most; beyond that the store starts anew, so a worker's memory is bounded.
-    KEPT = 400_000
+    KEPT = 200_000
 
     def __init__(self, path: str):
-        self.tokenizer, self.plain, table = load_codec(path)
+        self.path = path
+        ranks = read_ranks(path)
+        table = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            table[rank] = token
         self.codes: dict[str, bytes] = {}
         self.length = np.array([len(token) for token in table])
         self.start = np.cumsum(self.length) - self.length
         self.bytes = np.frombuffer(b"".join(table), np.uint8)
 
+    @cached_property
+    def tokenizers(self) -> tuple[object, object]:
+        """Built with the first text to encode, so workers that only decode do without their memory."""
+        return load_tokenizers(self.path)
+
+    @property
+    def tokenizer(self) -> object:
+        return self.tokenizers[0]
+
+    @property
+    def plain(self) -> object:
+        return self.tokenizers[1]
+
     def ids(self, text: str, tokenizer: object = None) -> np.ndarray:
         code = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0]
         return np.array(code.ids, np.uint32)
