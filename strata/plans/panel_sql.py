@@ -262,3 +262,33 @@ WITH cases AS ({_LATEST_CASES}), means AS (
 SELECT m.location, m.report_date, m.new_cases, m.mean_7d, (m.mean_7d - e.mean_7d) / NULLIF(e.mean_7d, 0) * 100 AS change_percent
 FROM means m LEFT JOIN means e ON e.place = m.place AND e.report_date = m.report_date - 7
 """
+
+PANEL_HISTORY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT ON (location, date, reported_at) * FROM case_reports)
+SELECT iso_code, continent, location, date, population, total_cases, new_cases, total_deaths, reported_at AS valid_from,
+       lead(reported_at) OVER versions_in_order AS valid_to, row_number() OVER versions_in_order AS version
+FROM versions WINDOW versions_in_order AS (PARTITION BY location, date ORDER BY reported_at)
+"""
+
+OUTBREAK_WAVES_SQL = f"""
+WITH cases AS ({_LATEST_CASES}), means AS (
+  SELECT c.place, c.location, c.report_date, c.new_cases, c.population, avg(w.new_cases) AS mean_7d
+  FROM cases c JOIN cases w ON w.place = c.place AND w.report_date BETWEEN c.report_date - 6 AND c.report_date
+  GROUP BY ALL),
+usual AS (SELECT place, avg(new_cases) AS level FROM cases GROUP BY place),
+marked AS (
+  SELECT m.*, coalesce(mean_7d > level, false) AS high, row_number() OVER (PARTITION BY place ORDER BY report_date) AS nth
+  FROM means m JOIN usual USING (place)),
+runs AS (
+  SELECT *, nth - row_number() OVER (PARTITION BY place ORDER BY report_date) AS run FROM marked WHERE high),
+waves AS (
+  SELECT place, first(location ORDER BY report_date) AS location, min(report_date) AS start_date, max(report_date) AS end_date,
+         first(report_date ORDER BY mean_7d DESC, report_date) AS peak_date, max(mean_7d) AS peak_mean_7d,
+         sum(new_cases)::BIGINT AS wave_cases,
+         first(coalesce(population, 0) ORDER BY mean_7d DESC, report_date) AS people
+  FROM runs GROUP BY place, run)
+SELECT location, row_number() OVER (PARTITION BY place ORDER BY start_date) AS wave, start_date, end_date, peak_date,
+       peak_mean_7d, wave_cases, wave_cases / NULLIF(people, 0) * 100 AS percent_infected
+FROM waves
+"""
