@@ -9,7 +9,8 @@
    shares partial overlaps and drops branches which cannot reach the threshold.
 4. Links become connected components.
 
-The result is exact: no bucket is capped and no link between different texts is lost.
+The result is exact: no bucket is capped. Components alone need few searches in a large
+group; to count links, every distinct set is searched.
 """
 
 from __future__ import annotations
@@ -269,19 +270,28 @@ class PrefixTree:
         return np.concatenate(found)
 
 
-def link_sets(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set the number of one set of its component, under links between similar sets.
+def link_sets(sets: list[np.ndarray], copies: np.ndarray | None = None, sides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the number of one set of its component, and how many documents it links to.
 
-    Sets that are already joined to the tree's central set need no search: any
-    link of theirs to a set outside is found from the outside.
+    Links are counted only with ``copies``, the documents that hold each set. Where ``sides``
+    are not negative, only links from one side to the other count. Without counts, sets that
+    are already joined to the tree's central set need no search: any link of theirs to a set
+    outside is found from the outside.
     """
     tree = PrefixTree(sets)
     root = np.arange(len(sets))
+    links = np.zeros(len(sets), np.int64)
     for i in [tree.center, *range(len(sets))]:
-        if i == tree.center or root[i] != root[tree.center]:
-            joined = np.unique(root[tree.similar(i)])
+        if copies is None and i != tree.center and root[i] == root[tree.center]:
+            continue
+        similar = tree.similar(i)
+        joined = np.unique(root[similar])
+        if len(joined) > 1:
             root[np.isin(root, joined)] = joined[0]
-    return root
+        if copies is not None:
+            counted = similar[(similar != i) & ((sides[similar] < 0) | (sides[similar] != sides[i]))]
+            links[i] = copies[counted].sum()
+    return root, links
 
 
 def _candidate_groups(prefixes: DataFrame) -> DataFrame:
@@ -292,55 +302,74 @@ def _candidate_groups(prefixes: DataFrame) -> DataFrame:
 
 
 def _with_sets(docs: DataFrame) -> DataFrame:
-    """(group, blocks, set_key, grams) from rows with a text."""
+    """(group, blocks, set_key, copies, grams) from rows with a text.
+
+    Rows whose text does not have the set of ``set_key`` are left out: they only share its document's id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, texts in tx.slices(batch.column("text")):
                 grams, bounds = shingle_sets(texts)
                 sets = [grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                some = batch.slice(first, end - first).select(["group", "blocks", "set_key"])
-                yield tx.with_columns(some, {"grams": pa.array(sets, pa.binary())})
+                some = batch.slice(first, end - first).select(["group", "blocks", "set_key", "copies"])
+                own = set_keys(grams, bounds) == some.column("set_key").to_numpy()
+                yield tx.with_columns(some, {"grams": pa.array(sets, pa.binary())}).filter(pa.array(own))
 
-    return docs.select("group", "blocks", "set_key", "text").mapInArrow(
-        run, "group long, blocks long, set_key long, grams binary"
+    return docs.select("group", "blocks", "set_key", "copies", "text").mapInArrow(
+        run, "group long, blocks long, set_key long, copies long, grams binary"
     )
 
 
-def _match_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each group of rows that lie together."""
+def _match_groups(parts: DataFrame, count_links: bool) -> DataFrame:
+    """(a, b, n_links): each set of a part with a set of its component and its links within the part.
 
-    def links(keys: list[int], sets: list[bytes]) -> pa.RecordBatch:
-        root = link_sets([np.frombuffer(s, np.uint64) for s in sets])
-        own = np.array(keys)
-        apart = np.flatnonzero(root != np.arange(len(root)))
-        return pa.RecordBatch.from_arrays([pa.array(own[apart]), pa.array(own[root[apart]])], names=["a", "b"])
+    Rows of a part must lie together, those of equal sets next to each other.
+    """
 
-    current, keys, sets = None, [], []
-    for batch in batches:
-        for part, key, grams in zip(*(batch.column(n).to_pylist() for n in ("part", "set_key", "grams")), strict=True):
-            if part != current:
-                if len(keys) > 1:
-                    yield links(keys, sets)
-                current, keys, sets = part, [], []
-            keys.append(key)
-            sets.append(grams)
-    if len(keys) > 1:
-        yield links(keys, sets)
-
-
-def similar_documents(docs: DataFrame) -> DataFrame:
+    def found(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        keys, copies, sides = (np.array(values, np.int64) for values in list(zip(*rows, strict=True))[:3])
+        sets = [np.frombuffer(row[3], np.uint64) for row in rows]
+        root, links = link_sets(sets, copies, sides) if count_links else link_sets(sets)
+        some = np.flatnonzero((root != np.arange(len(root))) | (links > 0))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys[some]), pa.array(keys[root[some]]), pa.array(links[some])], names=["a", "b", "n_links"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows = None, []
+        for batch in batches:
+            columns = (batch.column(n).to_pylist() for n in ("part", "set_key", "copies", "side", "grams"))
+            for part, *row in zip(*columns, strict=True):
+                if part != current:
+                    if len(rows) > 1:
+                        yield found(rows)
+                    current, rows = part, []
+                if not rows or rows[-1][0] != row[0]:
+                    rows.append(row)
+        if len(rows) > 1:
+            yield found(rows)
+
+    return parts.select("part", "set_key", "copies", "side", "grams").mapInArrow(run, "a long, b long, n_links long")
+
+
+def similar_documents(docs: DataFrame, count_links: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id) for documents linked by similar n-gram sets.
 
     Documents link if their sets of lower-cased word 5-grams share at least 75% of
     their union; a text of fewer words is one n-gram. ``component_id`` is the
     smallest ``doc_id`` reachable over links. A null text, or one without words, has
-    no n-grams and is a component of its own. Other columns of ``docs`` are ignored.
+    no n-grams and is a component of its own. Other columns of ``docs`` are ignored. Rows
+    without an id count as copies of equal texts, but are not compared with others.
+
+    With ``count_links`` there is also ``n_links``, the number of documents that each one
+    links to, copies included. Every distinct set is then searched, which takes longer where
+    very many different texts are similar.
     """
     docs = docs.select("doc_id", "text")
     described = cut_lineage(describe_sets(docs))
     first = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")
     )
     buckets = 4 * partitions(docs)
     sent = _send_grams(docs, buckets).repartition(partitions(docs), "bucket")
@@ -348,7 +377,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = _candidate_groups(cut_lineage(_prefixes(shared)))
     members = first.join(groups, "set_key")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks"))
-    members = members.join(blocks, "group").select("doc_id", "set_key", "group", "blocks")
+    members = members.join(blocks, "group").select("doc_id", "set_key", "copies", "group", "blocks")
     # A group that is too large for one task goes out as pairs of blocks.
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
     pairs = F.transform(
@@ -356,22 +385,27 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high")),
     )
     parts = _with_sets(docs.join(members, "doc_id")).select(
-        F.explode(pairs).alias("pair"), "group", "set_key", "grams"
-    )
-    parts = parts.select(F.xxhash64("group", "pair.low", "pair.high").alias("part"), "set_key", "grams")
-    links = parts.repartition(partitions(docs), "part").sortWithinPartitions("part").mapInArrow(
-        _match_groups, "a long, b long"
+        F.explode(pairs).alias("pair"), "group", "set_key", "copies", "grams", block.alias("block")
     )
-    linked = connected_components(links).withColumnRenamed("id", "set_key")
+    # Links within a block are counted where it meets itself.
+    side = F.when(F.col("pair.low") == F.col("pair.high"), -1).otherwise((F.col("block") == F.col("pair.high")).cast("int"))
+    parts = parts.select(F.xxhash64("group", "pair.low", "pair.high").alias("part"), "set_key", "copies", side.alias("side"), "grams")
+    links = _match_groups(parts.repartition(partitions(docs), "part").sortWithinPartitions("part", "set_key"), count_links)
+    if count_links:
+        links = cut_lineage(links)
+    linked = connected_components(links.select("a", "b")).withColumnRenamed("id", "set_key")
     lowest = linked.join(first, "set_key").groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     linked = linked.join(lowest, "component").select("set_key", "linked_id")
-    return (
-        described.join(first.select("set_key", F.col("doc_id").alias("copy_id")), "set_key", "left")
-        .join(linked, "set_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("linked_id", "copy_id", "doc_id").alias("component_id"))
-    )
+    copies = first.select("set_key", F.col("doc_id").alias("copy_id"), "copies")
+    found = described.join(copies, "set_key", "left").join(linked, "set_key", "left")
+    columns = ["doc_id", "n_shingles", F.coalesce("linked_id", "copy_id", "doc_id").alias("component_id")]
+    if count_links:
+        others = links.groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("others"))
+        found = found.join(others, "set_key", "left")
+        columns.append((F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("others", F.lit(0))).alias("n_links"))
+    return found.select(*columns)
 
 
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The component of similar texts that each document belongs to."""
-    return similar_documents(read_documents(spark, data_dir))
+    """The component of similar texts that each document belongs to, and how many documents it links to."""
+    return similar_documents(read_documents(spark, data_dir), count_links=True)

@@ -110,10 +110,14 @@ def test_similar_documents_are_linked_exactly(docs, empty, texts, monkeypatch):
                 low, high = sorted((root[a], root[b]))
                 root = {doc: low if r == high else r for doc, r in root.items()}
     expected = {doc: (len(sets[doc]), root[doc]) for doc in sets}
+    similar = lambda a, b: a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    counted = {doc: (*row, sum(bool(similar(doc, other)) for other in sets)) for doc, row in expected.items()}
     assert rows_of(jaccard_join.similar_documents(docs)) == expected
+    assert rows_of(jaccard_join.similar_documents(docs, count_links=True)) == counted
     monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 2000)  # the large group in several blocks
     assert rows_of(jaccard_join.similar_documents(docs)) == expected
-    assert jaccard_join.similar_documents(empty).count() == 0
+    assert rows_of(jaccard_join.similar_documents(docs, count_links=True)) == counted
+    assert jaccard_join.similar_documents(empty, count_links=True).count() == 0
 
 
 def test_rows_without_an_id_and_repeated_rows_are_kept_once(spark):
