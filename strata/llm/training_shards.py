@@ -26,6 +26,8 @@ from strata.sources.tables import checkpoint_root, cut_lineage, new_run_id
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 1024
 ROUNDS = 4
+#: Sequences are packed while they are stored and shuffled; shard files hold them as they are.
+PACKING, PACKING_LEVEL = "zstd", 3
 MANIFEST = "shard long, first_place long, n_sequences long, sequence_bytes long, path string"
 
 
@@ -71,7 +73,7 @@ def id_type(end: int) -> str:
 
 
 def cut_sequences(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """(task, number, tokens): token ids of all texts of each task end to end, cut into sequences.
+    """(task, number, packed): token ids of all texts of each task end to end, cut into sequences.
 
     Each text ends with ``end_id``; a task's last sequence is filled up with it. Null
     texts are left out, empty ones count as documents.
@@ -86,13 +88,14 @@ def cut_sequences(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKENS
         own = byte_bpe.codec(rank_file)
         task, number, rest = TaskContext.get().partitionId(), 0, b""
         stop = np.array([end], "<u4").tobytes()
+        packing = pa.Codec(PACKING, PACKING_LEVEL)
 
         def rows(data: bytes) -> pa.RecordBatch:
-            parts = [data[i : i + size] for i in range(0, len(data), size)]
+            parts = [packing.compress(data[i : i + size], asbytes=True) for i in range(0, len(data), size)]
             numbers = np.arange(number, number + len(parts))
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(parts), task, np.int32)), pa.array(numbers), pa.array(parts, pa.binary())],
-                names=["task", "number", "tokens"],
+                names=["task", "number", "packed"],
             )
 
         for batch in batches:
@@ -106,7 +109,7 @@ def cut_sequences(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKENS
         if rest:
             yield rows(rest + np.full((size - len(rest)) // np.dtype(kind).itemsize, end, kind).tobytes())
 
-    return docs.select("text").mapInArrow(run, "task int, number long, tokens binary")
+    return docs.select("text").mapInArrow(run, "task int, number long, packed binary")
 
 
 def write_shards(
@@ -124,6 +127,7 @@ def write_shards(
     counts = sorted(sequences.groupBy("task").count().collect())  # one row for each input split
     offsets = dict(zip([r.task for r in counts], np.cumsum([0] + [r["count"] for r in counts]).tolist(), strict=False))
     total = sum(r["count"] for r in counts)
+    stride = length * np.dtype(id_type(end_id(rank_file))).itemsize
     folder = re.sub("^file:/+", "/", folder.rstrip("/"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +135,7 @@ def write_shards(
             start = np.array([offsets[task] for task in batch.column("task").to_pylist()], np.int64)
             places = permute(start + batch.column("number").to_numpy(), total, key)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(places // per_shard), pa.array(places), batch.column("tokens")], names=["shard", "place", "tokens"]
+                [pa.array(places // per_shard), pa.array(places), batch.column("packed")], names=["shard", "place", "packed"]
             )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +145,7 @@ def write_shards(
         attempt = TaskContext.get().taskAttemptId()
         row, out = None, None
         for batch in batches:
-            for shard, tokens in zip(batch.column("shard").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
+            for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("packed").to_pylist(), strict=True):
                 if row is None or shard != row["shard"]:
                     if out:
                         out.close()
@@ -153,16 +157,16 @@ def write_shards(
                         "shard": shard,
                         "first_place": shard * per_shard,
                         "n_sequences": 0,
-                        "sequence_bytes": len(tokens),
+                        "sequence_bytes": stride,
                         "path": f"{folder}/{name}",
                     }
-                out.write(tokens)
+                out.write(pa.decompress(packed, stride, PACKING))
                 row["n_sequences"] += 1
         if out:
             out.close()
             yield pa.RecordBatch.from_pylist([row])
 
-    placed = sequences.mapInArrow(place, "shard long, place long, tokens binary")
+    placed = sequences.mapInArrow(place, "shard long, place long, packed binary")
     return cut_lineage(
         placed.repartitionByRange(partitions(docs), "shard").sortWithinPartitions("place").mapInArrow(write, MANIFEST)
     )
