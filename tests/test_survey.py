@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import survey, survey_sql
+from strata.sources.feeds import RATING_COLUMNS
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
@@ -75,3 +80,29 @@ def test_a_changed_table_gets_a_new_tree(spark, tmp_path, data_root):
         spark.catalog.refreshByPath(str(tmp_path))
         complete = survey.input_rows(part).select("respondent_id", "submitted_at").distinct().count()
         assert survey.ward_cut(spark, str(tmp_path)).select("respondent_id", "submitted_at").distinct().count() == complete
+
+
+def write_responses(folder, ratings: np.ndarray) -> str:
+    """A survey table made up for the test: one respondent for each row of ratings, the first one stored twice."""
+    n = len(ratings)
+    columns = {"respondent_id": pa.array(range(n), pa.int64())}
+    columns |= {c: pa.array(ratings[:, i], pa.int64()) for i, c in enumerate(RATING_COLUMNS)}
+    columns["submitted_at"] = pa.array([datetime(2024, 1, 1)] * n, pa.timestamp("us", "UTC"))
+    table = pa.table(columns)
+    pq.write_table(pa.concat_tables([table, table.slice(0, 1)]), folder / "survey_responses.parquet")
+    return str(folder)
+
+
+def test_rating_distances_meet_in_tiles_without_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(survey, "TILE_ROWS", 7)
+    ratings = np.random.default_rng(3).integers(1, 10, (40, len(RATING_COLUMNS)))
+    found = survey.rating_distances(spark, write_responses(tmp_path, ratings))
+    with_copy = np.vstack([ratings, ratings[:1]])
+    z = (ratings - with_copy.mean(0)) / with_copy.std(0, ddof=1)
+    rows = found.collect()
+    distances = {(r.respondent_a, r.respondent_b): r.distance for r in rows}
+    assert len(rows) == len(distances) == 40 * 39 // 2
+    assert all(a < b and d == pytest.approx(np.linalg.norm(z[a] - z[b])) for (a, b), d in distances.items())
+    assert {r.submitted_a for r in rows} == {r.submitted_b for r in rows}
+    # Every row goes out once per tile, so the join must not send one side to all tasks.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
