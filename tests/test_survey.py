@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from strata.operators import kmeans
 from strata.plans import survey, survey_sql
 from strata.sources.feeds import RATING_COLUMNS
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -106,3 +107,20 @@ def test_rating_distances_meet_in_tiles_without_a_broadcast(spark, tmp_path, mon
     assert {r.submitted_a for r in rows} == {r.submitted_b for r in rows}
     # Every row goes out once per tile, so the join must not send one side to all tasks.
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kmeans_advances_only_starts_that_still_move(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    x, w = random.integers(1, 10, (300, 2)).astype(float), random.integers(1, 4, 300).astype(float)
+    centres = x[:12].reshape(4, 3, 2)
+    sums = kmeans.assign_and_sum(x, w, centres)
+    nearest = ((x[:, None, None] - centres) ** 2).sum(3).argmin(2)
+    for s, c in np.ndindex(4, 3):
+        own = nearest[:, s] == c
+        assert sums[s, c] == pytest.approx([*(w[own] @ x[own]), w[own].sum()])
+    advanced, advance = [], kmeans._advance
+    monkeypatch.setattr(kmeans, "_advance", lambda data, feats, c, weight: advanced.append(len(c)) or advance(data, feats, c, weight))
+    points = spark.createDataFrame([(*map(float, p), float(v)) for p, v in zip(x, w, strict=True)], "a double, b double, w double")
+    best, cost = kmeans.kmeans_multistart(points, ["a", "b"], 3, starts=20)
+    assert advanced[0] == 20 and advanced == sorted(advanced, reverse=True) and advanced[-1] < 20
+    assert cost == pytest.approx(((x[:, None] - best) ** 2).sum(2).min(1) @ w)
