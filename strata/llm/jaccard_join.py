@@ -34,6 +34,8 @@ PERCENT = 75
 SAMPLE = 0.4
 #: N-grams of a group matched in one task; larger groups are dealt out as pairs of blocks.
 BLOCK_GRAMS = 2_000_000
+#: N-grams that a task gathers before it sends them out; packing needs several times their room.
+SEND_GRAMS = 1_000_000
 
 _SAMPLE_LIMIT = np.uint64(int(SAMPLE * (1 << tx.KEY_BITS)))
 _HASH_MASK = np.uint64((1 << tx.KEY_BITS) - 1)
@@ -110,7 +112,7 @@ def _send_grams(docs: DataFrame, buckets: int) -> DataFrame:
                 repeat = lambda values, kind, sent=sent: np.repeat(values.astype(kind), sent)
                 parts.append((grams, repeat(keys, np.int64), repeat(n[which], np.uint32), repeat(sampled, np.uint32)))
                 held += len(grams)
-                if held > 3_000_000:
+                if held > SEND_GRAMS:
                     yield pack(parts)
                     parts, held = [], 0
         if held:

@@ -320,3 +320,14 @@ def test_training_order_is_a_keyed_permutation_of_whole_texts(docs, empty, texts
     written = Counter(t.encode() for t in texts.values() if t is not None)
     assert found.keys() == written.keys() and all(found[t] == n for t, n in written.items() if t) and found[b""] >= written[b""]
     assert training_shards.write_shards(empty, 3, ranks, str(tmp_path / "none")).count() == 0
+
+
+def test_ngrams_go_out_before_a_task_gathers_many(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SEND_GRAMS", 20)
+    docs = spark.createDataFrame([(" ".join(f"w{i}x{j}" for j in range(60)),) for i in range(40)], "text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        packed = jaccard_join._send_grams(docs, 1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(packed) == 4
