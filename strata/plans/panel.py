@@ -25,7 +25,8 @@ from strata.functions.expressions import (
     parse_dmy,
     ratio_percent,
 )
-from strata.operators.running import running_total_by_key
+from strata.operators.running import join_with_running_total
+from strata.operators.spread import tasks_for
 from strata.sources import feeds
 from strata.sources.tables import insert_by_position, recreate_table, table_for, upsert_latest, write_table
 
@@ -210,11 +211,11 @@ def rolling_rows(case: DataFrame, vacc: DataFrame, text_order: bool = False) ->
     The total at a row sums the lenient integers of ``new_vaccinations`` over the
     joined rows of its location whose parsed case date (or, with ``text_order``,
     whose raw date text) is at most the row's. See
-    :func:`strata.operators.running.running_total_by_key` for the plan.
+    :func:`strata.operators.running.join_with_running_total` for the plan.
     """
     case_k = case.select("continent", "location", "date", "population")
     vacc_k = vacc.select("location", "date", "new_vaccinations")
-    totals = running_total_by_key(
+    return join_with_running_total(
         case_k,
         vacc_k,
         keys=JOIN_KEYS,
@@ -224,7 +225,6 @@ def rolling_rows(case: DataFrame, vacc: DataFrame, text_order: bool = False) ->
         order_key="date",
         total_name="rolling_people_vaccinated",
     )
-    return case_k.join(vacc_k, JOIN_KEYS, "inner").join(totals, JOIN_KEYS, "inner")
 
 
 def rolling_vaccinations_of(case: DataFrame, vacc: DataFrame) -> DataFrame:
@@ -238,7 +238,8 @@ def rolling_vaccinations_of(case: DataFrame, vacc: DataFrame) -> DataFrame:
             F.col("new_vaccinations").alias("new_vacc_per_day"),
             "rolling_people_vaccinated",
         )
-        .orderBy("location", "date")
+        .repartitionByRange(tasks_for(case, vacc), "location", "date")
+        .sortWithinPartitions("location", "date")
     )
 
 
