@@ -38,3 +38,7 @@ def test_sorted_running_totals_of_more_rows_take_more_tasks(spark, small_tasks):
     assert largest_share(rows) < 150
     found = [(r.location, r.date) for r in rows.collect()]
     assert len(found) == ROWS and found == sorted(found)
+
+
+def test_coverage_rows_of_more_rows_take_more_tasks(spark, small_tasks):
+    assert largest_share(panel.coverage_rows_of(*feeds_of(spark))) < 150
