@@ -42,3 +42,9 @@ def test_sorted_running_totals_of_more_rows_take_more_tasks(spark, small_tasks):
 
 def test_coverage_rows_of_more_rows_take_more_tasks(spark, small_tasks):
     assert largest_share(panel.coverage_rows_of(*feeds_of(spark))) < 150
+
+
+def test_coverage_view_of_more_rows_takes_more_tasks(spark, small_tasks, tmp_path):
+    for name, rows in zip(("case_reports", "vaccination_reports"), feeds_of(spark), strict=True):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert largest_share(panel.coverage_view(spark, str(tmp_path), "coverage_of_more_rows")) < 150
