@@ -48,3 +48,7 @@ def test_coverage_view_of_more_rows_takes_more_tasks(spark, small_tasks, tmp_pat
     for name, rows in zip(("case_reports", "vaccination_reports"), feeds_of(spark), strict=True):
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert largest_share(panel.coverage_view(spark, str(tmp_path), "coverage_of_more_rows")) < 150
+
+
+def test_vaccination_coverage_of_more_rows_take_more_tasks(spark, small_tasks):
+    assert largest_share(panel.vaccination_coverage_of(*feeds_of(spark))) < 150
