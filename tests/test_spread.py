@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import spread
-from strata.plans import panel
+from strata.plans import choice, panel
 
 ROWS = 2_000
 
@@ -52,3 +52,25 @@ def test_coverage_view_of_more_rows_takes_more_tasks(spark, small_tasks, tmp_pat
 
 def test_vaccination_coverage_of_more_rows_take_more_tasks(spark, small_tasks):
     assert largest_share(panel.vaccination_coverage_of(*feeds_of(spark))) < 150
+
+
+def answers_of(spark):
+    at = F.col("id") % 3
+    level = lambda name, *values: F.element_at(F.array(*map(F.lit, values)), ((F.hash("id", F.lit(name)) % 2 + 2) % 2 + 1).cast("int")).alias(name)
+    return spark.range(ROWS * 3).select(
+        F.lit(1).cast("long").alias("respondent_id"),
+        ((F.col("id") - at) / 3).cast("long").alias("choice_id"),
+        (at + 1).alias("alternative_id"),
+        level("cloud_storage", "30gb", "2000gb"),
+        level("customer_support", "no", "yes"),
+        level("cloud_services", "email", "email, video"),
+        level("price", "p6", "p12"),
+        (at == 0).cast("int").alias("choice"),
+    )
+
+
+def test_design_matrix_of_more_rows_takes_more_tasks(spark, small_tasks, tmp_path):
+    answers_of(spark).write.parquet(f"{tmp_path}/choice_answers.parquet")
+    rows = choice.choice_design_matrix(spark, str(tmp_path))
+    assert largest_share(rows) < 150
+    assert rows.count() == ROWS * 3
