@@ -74,3 +74,9 @@ def test_design_matrix_of_more_rows_takes_more_tasks(spark, small_tasks, tmp_pat
     rows = choice.choice_design_matrix(spark, str(tmp_path))
     assert largest_share(rows) < 150
     assert rows.count() == ROWS * 3
+
+
+def test_choice_sets_of_more_rows_take_more_tasks(spark, small_tasks):
+    study = choice.fitting_rows(answers_of(spark))
+    assert largest_share(study.rows) < 150
+    assert study.rows.count() == ROWS * 3
