@@ -80,3 +80,13 @@ def test_choice_sets_of_more_rows_take_more_tasks(spark, small_tasks):
     study = choice.fitting_rows(answers_of(spark))
     assert largest_share(study.rows) < 150
     assert study.rows.count() == ROWS * 3
+
+
+def test_kept_answers_are_not_shuffled_again(spark):
+    study = choice.fitting_rows(answers_of(spark), keep=True)
+    try:
+        predicted = choice.predicted_of(choice.probabilities_of(study, study.fit("numeric")))
+        assert len(predicted.collect()) == ROWS
+        assert "ENSURE_REQUIREMENTS" not in predicted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        study.clean.unpersist()
