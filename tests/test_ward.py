@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from strata.operators.ward import ward_tree
+from strata.operators.ward import merge_all, ward_tree
 
 
 def _greedy(x: np.ndarray, key: list[int], ks):
@@ -89,3 +89,20 @@ def test_far_points_stay_apart_however_the_work_is_divided(spark, cell_clusters)
         sizes.setdefault(r.k, {}).setdefault(r.cluster, []).append(r.leaf_rid)
     assert sorted(map(len, sizes[3].values())) == [1, 1, 60]
     assert sorted(map(len, sizes[2].values())) == [2, 60]
+
+
+def test_unevenly_repeated_points_take_few_rounds(spark, caplog):
+    rng = np.random.default_rng(5)
+    x = np.unique(np.clip(np.round(rng.normal(5, 1.8, size=(6000, 5))), 1, 9), axis=0)
+    weights = np.ceil(rng.pareto(1.0, size=len(x)) + 0.1).clip(1, 500)
+    names = [f"f{i}" for i in range(x.shape[1])]
+    rows = [(i, 0, float(w), *map(float, v)) for i, (w, v) in enumerate(zip(weights, x, strict=True))]
+    clusters = spark.createDataFrame(rows, ", ".join(["rid long", "ts long", "n double", *(f"{f} double" for f in names)]))
+    found = []
+    for cell_clusters in (8192, 256):
+        caplog.clear()
+        with caplog.at_level("INFO", logger="strata.operators.ward"):
+            merges = merge_all(clusters, names, cell_clusters).collect()
+        found.append({(m.a_rid, m.b_rid, round(m.h, 8), m["size"]) for m in merges})
+    assert found[0] == found[1] and len(found[0]) == len(x) - 1
+    assert len(caplog.records) <= 10
