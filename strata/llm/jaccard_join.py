@@ -4,13 +4,11 @@
 2. Each set sends out a share of its n-grams that two similar sets must both hit
    (a prefix filter). How many sets hold an n-gram gives the global order, rarest first,
    so that passages found in many documents bring few of them together.
-3. Sets that meet in an n-gram of their prefixes form candidate groups. Each group is
-   stored as a prefix tree; a set is matched against all others in one descent that
-   shares partial overlaps and drops branches which cannot reach the threshold.
+3. Sets that meet in an n-gram of their prefixes form candidate groups. The sets of a
+   group are compared with each other as rows of a matrix, a tile of pairs at a time.
 4. Links become connected components.
 
-The result is exact: no bucket is capped. Components alone need few searches in a large
-group; to count links, every distinct set is searched.
+The result is exact: no bucket is capped.
 """
 
 from __future__ import annotations
@@ -36,6 +34,10 @@ SAMPLE = 0.4
 BLOCK_GRAMS = 2_000_000
 #: N-grams that a task gathers before it sends them out; packing needs several times their room.
 SEND_GRAMS = 1_000_000
+#: N-grams that at least one in this many sets of a group holds are matrix columns; others are counted one by one.
+COLUMN_SHARE = 16
+#: Pairs of sets that are compared at a time.
+TILE_PAIRS = 1 << 22
 
 _SAMPLE_LIMIT = np.uint64(int(SAMPLE * (1 << tx.KEY_BITS)))
 _HASH_MASK = np.uint64((1 << tx.KEY_BITS) - 1)
@@ -193,106 +195,66 @@ def _prefixes(shared: DataFrame) -> DataFrame:
     return shared.mapInArrow(run, "gram long, set_key long")
 
 
-class PrefixTree:
-    """Sets as paths of n-grams, most frequent first; a node is a stretch without a branch."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.size = np.array([len(s) for s in sets])
-        distinct, which = np.unique(np.concatenate(sets), return_inverse=True)
-        holders = np.bincount(which)
-        place = np.empty(len(distinct), np.int64)
-        place[np.argsort(-holders, kind="stable")] = np.arange(len(distinct))
-        cuts = np.cumsum(self.size)[:-1]
-        self.paths = [np.sort(x) for x in np.split(place[which], cuts)]
-        #: The set whose n-grams have most holders; it is likely to be similar to many others.
-        self.center = int(np.argmax([holders[x].mean() for x in np.split(which, cuts)]))
-        self.inside = np.zeros(len(distinct), np.int32)
-        self._build()
-
-    def _build(self) -> None:
-        depth, parent, source, ends = [0], [-1], [0], [-1]
-        open_nodes = [0]
-        before = np.zeros(0, np.int64)
-        for i in sorted(range(len(self.paths)), key=lambda i: self.paths[i].astype(">u4").tobytes()):
-            path = self.paths[i]
-            n = min(len(path), len(before))
-            apart = np.flatnonzero(path[:n] != before[:n])
-            shared = int(apart[0]) if len(apart) else n
-            below = -1
-            while depth[open_nodes[-1]] > shared:
-                below = open_nodes.pop()
-            for end in [shared] * (depth[open_nodes[-1]] < shared) + [len(path)]:
-                depth.append(end)
-                parent.append(open_nodes[-1])
-                source.append(i)
-                ends.append(-1)
-                open_nodes.append(len(depth) - 1)
-                if end == shared and below >= 0:  # the branch point lies above the node that was open
-                    parent[below] = open_nodes[-1]
-            ends[open_nodes[-1]] = i
-            before = path
-        self.depth, self.parent, self.ends = np.array(depth), np.array(parent), np.array(ends)
-        first = self.depth[self.parent]
-        first[0] = 0
-        length = self.depth - first
-        self.grams = np.concatenate([self.paths[s][a:b] for s, a, b in zip(source, first, depth, strict=True)])
-        self.node_end = np.cumsum(length)
-        self.node_first = self.node_end - length
-        self.children = np.argsort(self.parent, kind="stable")[1:]
-        self.child_end = np.searchsorted(self.parent[self.children], np.arange(len(depth)), "right")
-        self.child_first = np.searchsorted(self.parent[self.children], np.arange(len(depth)), "left")
-        sizes = [(len(self.paths[i]),) * 2 if i >= 0 else (1 << 40, 0) for i in ends]
-        low, high = [a for a, _ in sizes], [b for _, b in sizes]
-        for node in np.argsort(-self.depth, kind="stable")[:-1].tolist():
-            up = parent[node]
-            low[up], high[up] = min(low[up], low[node]), max(high[up], high[node])
-        self.low, self.high = np.array(low), np.array(high)
-
-    def similar(self, i: int) -> np.ndarray:
-        """All sets similar to set ``i``, itself included."""
-        self.inside[self.paths[i]] = 1
-        total = np.concatenate([[0], np.cumsum(self.inside[self.grams])])
-        self.inside[self.paths[i]] = 0
-        held = total[self.node_end] - total[self.node_first]
-        size, found = self.size[i], []
-        nodes = np.zeros(1, np.int64)
-        overlap = np.zeros(1, np.int64)
-        while len(nodes):
-            count = self.child_end[nodes] - self.child_first[nodes]
-            overlap = np.repeat(overlap, count)
-            nodes = self.children[_repeat_ranges(self.child_first[nodes], count)]
-            overlap = overlap + held[nodes]
-            # At best all that is left of the longer path below, or of set i, is shared too.
-            best = overlap + np.minimum(self.high[nodes] - self.depth[nodes], size - overlap)
-            alive = (100 + PERCENT) * best >= PERCENT * (size + self.low[nodes])
-            nodes, overlap = nodes[alive], overlap[alive]
-            ended = self.ends[nodes]
-            other = ended[ended >= 0]
-            found.append(other[(100 + PERCENT) * overlap[ended >= 0] >= PERCENT * (size + self.size[other])])
-        return np.concatenate(found)
-
-
-def link_sets(sets: list[np.ndarray], copies: np.ndarray | None = None, sides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """For each set the number of one set of its component, and how many documents it links to.
-
-    Links are counted only with ``copies``, the documents that hold each set. Where ``sides``
-    are not negative, only links from one side to the other count. Without counts, sets that
-    are already joined to the tree's central set need no search: any link of theirs to a set
-    outside is found from the outside.
+def link_sets(sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the number of one set that its links lead to, and how many documents it links to.
+
+    ``copies`` are the documents that hold each set; its own do not count. Where ``sides`` are
+    not negative, only sets of different sides are compared. The overlap of all pairs is a matrix
+    product over the n-grams that many sets hold. Others add to the few pairs that share them,
+    and those of a single set to none.
     """
-    tree = PrefixTree(sets)
-    root = np.arange(len(sets))
-    links = np.zeros(len(sets), np.int64)
-    for i in [tree.center, *range(len(sets))]:
-        if copies is None and i != tree.center and root[i] == root[tree.center]:
-            continue
-        similar = tree.similar(i)
-        joined = np.unique(root[similar])
-        if len(joined) > 1:
-            root[np.isin(root, joined)] = joined[0]
-        if copies is not None:
-            counted = similar[(similar != i) & ((sides[similar] < 0) | (sides[similar] != sides[i]))]
-            links[i] = copies[counted].sum()
+    size = np.array([len(s) for s in sets])
+    gram = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sets)), size)
+    holders = np.bincount(gram)
+    frequent = (holders > 1) & (holders * COLUMN_SHARE >= len(sets))
+    column = np.cumsum(frequent) - 1
+    held = np.zeros((len(sets), np.count_nonzero(frequent)), bool)
+    held[owner[frequent[gram]], column[gram[frequent[gram]]]] = True
+    rare = ((holders > 1) & ~frequent)[gram]
+    gram, owner = gram[rare], owner[rare]
+
+    across = sides.max(initial=-1) >= 0
+    left, right = (np.flatnonzero(sides == side) for side in (0, 1)) if across else (np.arange(len(sets)),) * 2
+    place = np.full(len(sets), -1)
+    place[right] = np.arange(len(right))
+    mine = place[owner] >= 0
+    order = np.argsort(gram[mine], kind="stable")
+    found, found_at = gram[mine][order], place[owner[mine]][order]
+
+    # Whole numbers below 2^24 are exact in short floats, which are faster.
+    kind = np.float32 if max(2 * (100 + PERCENT) * size.max(), copies.sum()) < 1 << 24 else np.float64
+    weight, root, links = copies.astype(kind), np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    columns = np.column_stack([held[right], np.ones(len(right), bool)]).astype(kind)
+    columns[:, -1] = -PERCENT * size[right]
+    step = max(1, TILE_PAIRS // max(1, len(right)))
+    for at in range(0, len(left), step):
+        rows = left[at : at + step]
+        # (100 + PERCENT) * overlap - PERCENT * size of the right set
+        score = np.column_stack([held[rows] * kind(100 + PERCENT), np.ones(len(rows), kind)]) @ columns.T
+        some = slice(*np.searchsorted(owner, [rows[0], rows[-1] + 1]))
+        row, wanted = np.searchsorted(rows, owner[some]), gram[some]
+        if across:
+            own = sides[owner[some]] == 0
+            row, wanted = row[own], wanted[own]
+        first = np.searchsorted(found, wanted)
+        count = np.searchsorted(found, wanted, "right") - first
+        part = np.cumsum(count) // TILE_PAIRS
+        for cut in np.split(np.arange(len(row)), np.flatnonzero(np.diff(part)) + 1):
+            pairs = np.repeat(row[cut], count[cut]) * len(right) + found_at[_repeat_ranges(first[cut], count[cut])]
+            np.add.at(score.reshape(-1), pairs, kind(100 + PERCENT))
+        if not across:
+            score[np.arange(len(rows)), rows] = -np.inf
+        linked = score >= PERCENT * size[rows, None].astype(kind)
+        for one in np.flatnonzero(linked.any(axis=1)):
+            joined = root[right[linked[one]]]
+            joined = joined[joined != root[rows[one]]]
+            if len(joined):
+                root[np.isin(root, joined)] = root[rows[one]]
+        linked = linked.astype(kind)
+        links[rows] += (linked @ weight[right]).astype(np.int64)
+        if across:
+            links[right] += (weight[rows] @ linked).astype(np.int64)
     return root, links
 
 
@@ -323,7 +285,7 @@ def _with_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def _match_groups(parts: DataFrame, count_links: bool) -> DataFrame:
+def _match_groups(parts: DataFrame) -> DataFrame:
     """(a, b, n_links): each set of a part with a set of its component and its links within the part.
 
     Rows of a part must lie together, those of equal sets next to each other.
@@ -332,7 +294,7 @@ def _match_groups(parts: DataFrame, count_links: bool) -> DataFrame:
     def found(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         keys, copies, sides = (np.array(values, np.int64) for values in list(zip(*rows, strict=True))[:3])
         sets = [np.frombuffer(row[3], np.uint64) for row in rows]
-        root, links = link_sets(sets, copies, sides) if count_links else link_sets(sets)
+        root, links = link_sets(sets, copies, sides)
         some = np.flatnonzero((root != np.arange(len(root))) | (links > 0))
         return pa.RecordBatch.from_arrays(
             [pa.array(keys[some]), pa.array(keys[root[some]]), pa.array(links[some])], names=["a", "b", "n_links"]
@@ -365,8 +327,7 @@ def similar_documents(docs: DataFrame, count_links: bool = False) -> DataFrame:
     without an id count as copies of equal texts, but are not compared with others.
 
     With ``count_links`` there is also ``n_links``, the number of documents that each one
-    links to, copies included. Every distinct set is then searched, which takes longer where
-    very many different texts are similar.
+    links to, copies included.
     """
     docs = docs.select("doc_id", "text")
     described = cut_lineage(describe_sets(docs))
@@ -392,7 +353,7 @@ def similar_documents(docs: DataFrame, count_links: bool = False) -> DataFrame:
     # Links within a block are counted where it meets itself.
     side = F.when(F.col("pair.low") == F.col("pair.high"), -1).otherwise((F.col("block") == F.col("pair.high")).cast("int"))
     parts = parts.select(F.xxhash64("group", "pair.low", "pair.high").alias("part"), "set_key", "copies", side.alias("side"), "grams")
-    links = _match_groups(parts.repartition(partitions(docs), "part").sortWithinPartitions("part", "set_key"), count_links)
+    links = _match_groups(parts.repartition(partitions(docs), "part").sortWithinPartitions("part", "set_key"))
     if count_links:
         links = cut_lineage(links)
     linked = connected_components(links.select("a", "b")).withColumnRenamed("id", "set_key")

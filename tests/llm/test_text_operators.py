@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,26 @@ def test_suffix_array_equals_sorted_suffixes():
         assert suffix_array.suffix_array(symbols).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:].tolist())
 
 
+def test_links_of_thousands_of_similar_sets_take_seconds():
+    random = np.random.default_rng(3)
+    sets = []
+    for _ in range(3000):
+        grams = np.arange(150)
+        grams[random.integers(0, 150, 30)] = random.integers(150, 2000, 30)
+        sets.append(np.unique(grams).astype(np.uint64))
+    copies = random.integers(1, 4, len(sets))
+    for sides in (np.full(len(sets), -1), random.integers(0, 2, len(sets))):
+        start = time.process_time()
+        root, links = jaccard_join.link_sets(sets, copies, sides)
+        assert time.process_time() - start < 5
+        for i in range(0, len(sets), 300):
+            shared = np.array([len(np.intersect1d(sets[i], other, assume_unique=True)) for other in sets])
+            similar = 100 * shared >= 75 * (len(sets[i]) + np.array(list(map(len, sets))) - shared)
+            similar &= (np.arange(len(sets)) != i) & ((sides < 0) | (sides != sides[i]))
+            assert links[i] == copies[similar].sum()
+            assert (root[similar] == root[i]).all()
+
+
 def test_similar_documents_are_linked_exactly(docs, empty, texts, monkeypatch):
     sets = {}
     for doc, text in texts.items():
